@@ -32,15 +32,16 @@ def _iso_date(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-def parse_month_day_year(c: Column) -> Column:
-    """``Month d, yyyy`` with the full month name, else the abbreviation; else NULL."""
+def parse_month_day_year(c: Column, abbreviated: bool = True) -> Column:
+    """``Month d, yyyy`` with the full month name, else (when ``abbreviated``) the
+    three-letter abbreviation; else NULL."""
     name = F.regexp_extract(c, _MONTH_DAY_YEAR, 1)
     day = F.regexp_extract(c, _MONTH_DAY_YEAR, 2)
     year = F.regexp_extract(c, _MONTH_DAY_YEAR, 3)
     ok = c.rlike(_MONTH_DAY_YEAR)
     full = _iso_date(year, _month_number(name, False), day)
     short = _iso_date(year, _month_number(name, True), day)
-    return F.when(ok, F.coalesce(full, short))
+    return F.when(ok, F.coalesce(full, short) if abbreviated else full)
 
 
 def parse_slash_date(c: Column) -> Column:
