@@ -66,7 +66,9 @@ def with_ordinals(df: DataFrame, order: Sequence[str], name: str, start: int | D
 
     Rows are range-partitioned and sorted on ``order`` (which must be a total order);
     each row's number is its partition's offset plus its position inside the partition.
-    The caller should materialize ``df`` first so both passes see the same rows.
+    ``start`` is an int or a one-row, one-column DataFrame (a scalar subquery). The
+    offsets table has one row per partition, so broadcasting it is bounded. The caller
+    should materialize ``df`` first so both passes see the same rows.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_part", F.spark_partition_id())
@@ -75,10 +77,7 @@ def with_ordinals(df: DataFrame, order: Sequence[str], name: str, start: int | D
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    base = F.lit(start) if isinstance(start, int) else F.lit(0)
+    base = F.lit(start) if isinstance(start, int) else start.select(start.columns[0]).scalar()
     out = (tagged.join(F.broadcast(offsets), "_part")
                  .withColumn(name, (F.col("_off") + local + base).cast("long")))
-    if not isinstance(start, int):
-        out = out.crossJoin(F.broadcast(start.select(F.col(start.columns[0]).alias("_start"))))
-        out = out.withColumn(name, F.col(name) + F.col("_start")).drop("_start")
     return out.drop("_part", "_mid", "_off")
