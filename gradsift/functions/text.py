@@ -54,7 +54,7 @@ def title_case(c: Column) -> Column:
     """
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     fixed = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r))
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(fixed, ""))
+    return F.array_join(fixed, "")
 
 
 def contains_ci(c: Column, needle: str) -> Column:

@@ -63,17 +63,15 @@ SPLIT_ABBREVIATIONS = (
 _SPLIT_DELIMITERS = r",|(?i)\s+at\s+|\s+@\s+"
 
 
-def split_entity(text: Column, mode: str = "last") -> tuple[Column, Column]:
-    """Split a combined text into (program, university) without a model.
-
-    Mode ``last``: the last part is the university and the rest, joined by ``, ``, the
-    program; a single part goes to the side ``looks_like_institution`` picks. Mode
-    ``first_two``: parts one and two. Both names are title-cased; no university gives
-    ``Unknown``.
-    """
+def split_parts(text: Column) -> Column:
+    """Non-empty stripped parts of a combined text, split on commas, `` at `` and `` @ ``."""
     base = F.regexp_replace(collapse_ws(F.coalesce(text, F.lit(""))), r"^[ ,]+|[ ,]+$", "")
-    parts = F.filter(F.transform(F.split(base, _SPLIT_DELIMITERS), lambda p: strip_ws(p)),
-                     lambda p: p != "")
+    return F.filter(F.transform(F.split(base, _SPLIT_DELIMITERS), lambda p: strip_ws(p)),
+                    lambda p: p != "")
+
+
+def split_from_parts(parts: Column, mode: str = "last") -> tuple[Column, Column]:
+    """(program, university) from a parts array (best passed as a column reference)."""
     n = F.size(parts)
     single = F.try_element_at(parts, F.lit(1))
     single_is_univ = looks_like_institution(single)
@@ -81,7 +79,7 @@ def split_entity(text: Column, mode: str = "last") -> tuple[Column, Column]:
         many_prog = F.try_element_at(parts, F.lit(1))
         many_univ = F.try_element_at(parts, F.lit(2))
     else:
-        many_prog = F.array_join(F.slice(parts, 1, n - 1), ", ")
+        many_prog = F.array_join(F.slice(parts, 1, F.greatest(n - 1, F.lit(1))), ", ")
         many_univ = F.try_element_at(parts, F.lit(-1))
     program = (F.when(n == 0, F.lit(""))
                 .when(n == 1, F.when(single_is_univ, F.lit("")).otherwise(single))
@@ -89,7 +87,34 @@ def split_entity(text: Column, mode: str = "last") -> tuple[Column, Column]:
     university = (F.when(n == 0, F.lit(None))
                    .when(n == 1, F.when(single_is_univ, single))
                    .otherwise(many_univ))
+    return program, university
+
+
+def finish_split(program: Column, university: Column) -> tuple[Column, Column]:
+    """Expand the McGill and UBC abbreviations, title-case both, ``Unknown`` if none."""
     university = expand_abbreviation(university, SPLIT_ABBREVIATIONS)
-    program_out = title_case(program)
-    university_out = F.coalesce(lower_of(title_case(university)), F.lit("Unknown"))
-    return program_out, university_out
+    return title_case(program), F.coalesce(lower_of(title_case(university)), F.lit("Unknown"))
+
+
+def split_entity(text: Column, mode: str = "last") -> tuple[Column, Column]:
+    """Split a combined text into (program, university) without a model.
+
+    Mode ``last``: the last part is the university and the rest, joined by ``, ``, the
+    program; a single part goes to the side ``looks_like_institution`` picks. Mode
+    ``first_two``: parts one and two. Both names are title-cased; no university gives
+    ``Unknown``. For a DataFrame prefer ``split_entity_df``, which computes each
+    intermediate once per row.
+    """
+    program, university = split_from_parts(split_parts(text), mode)
+    return finish_split(program, university)
+
+
+def split_entity_df(df, text_col: str, program_col: str, university_col: str,
+                    mode: str = "last"):
+    """Adds the rule-based split of ``text_col`` as two columns, step by step."""
+    staged = df.withColumn("_parts", split_parts(F.col(text_col)))
+    program, university = split_from_parts(F.col("_parts"), mode)
+    staged = staged.withColumn("_sp", program).withColumn("_su", university)
+    program, university = finish_split(F.col("_sp"), F.col("_su"))
+    return (staged.withColumn(program_col, program).withColumn(university_col, university)
+                  .drop("_parts", "_sp", "_su"))

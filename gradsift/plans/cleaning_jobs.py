@@ -80,8 +80,7 @@ def rewrite_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = (read_table(spark, data_dir, "model_replies")
              .select(F.col("input_text").alias("raw_text")).distinct())
-    program, university = N.split_entity(F.col("raw_text"))
-    return texts.select("raw_text", program.alias("program"), university.alias("university"))
+    return N.split_entity_df(texts, "raw_text", "program", "university")
 
 
 def watermark_filter(spark: SparkSession, data_dir: str,

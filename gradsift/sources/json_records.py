@@ -109,9 +109,8 @@ def _lines(body: Column) -> Column:
     return F.transform(F.split(body, "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
 
 
-def _line_records(line: Column, line_no: Column) -> Column:
-    """Records of one JSON line as array<struct<line_no, pos, record>>."""
-    v = parse_single(line)
+def _line_records(v: Column, line_no: Column) -> Column:
+    """Records of one parsed JSON line as array<struct<line_no, pos, record>>."""
     arr = _as_array(v)
     one = F.array(F.struct(line_no.alias("line_no"), F.lit(0).cast("long").alias("pos"),
                            record_map(v).alias("record")))
@@ -126,8 +125,7 @@ def _line_records(line: Column, line_no: Column) -> Column:
              .otherwise(empty))
 
 
-def _line_rejects(line: Column, line_no: Column) -> Column:
-    v = parse_single(line)
+def _line_reject(line: Column, v: Column, line_no: Column) -> Column:
     blank = strip_ws(line) == ""
     reason = (F.when(blank, F.lit(None))
                .when(v.isNull(), F.lit("not exactly one valid JSON value"))
@@ -135,22 +133,34 @@ def _line_rejects(line: Column, line_no: Column) -> Column:
     return F.struct(line_no.alias("line_no"), reason.alias("reason"))
 
 
-def jsonl_records_column(body: Column) -> Column:
-    """All records of a JSON-lines body, in line then element order."""
-    lines = _lines(body)
-    per_line = F.transform(lines, lambda l, i: _line_records(l, (i + 1).cast("long")))
+def parsed_lines(body: Column) -> Column:
+    """array<struct<text, value>>: each line and its single JSON value (or NULL).
+
+    Selected as its own column so every line is parsed exactly once."""
+    return F.transform(_lines(body), lambda l: F.struct(l.alias("text"),
+                                                        parse_single(l).alias("value")))
+
+
+def jsonl_records_column(parsed: Column) -> Column:
+    """All records of parsed JSON lines, in line then element order."""
+    per_line = F.transform(parsed, lambda p, i: _line_records(p["value"], (i + 1).cast("long")))
     return F.flatten(per_line)
 
 
+def jsonl_rejects_column(parsed: Column) -> Column:
+    return F.transform(parsed, lambda p, i: _line_reject(p["text"], p["value"],
+                                                         (i + 1).cast("long")))
+
+
 def read_jsonl(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON-lines bodies -> (records: file_path, line_no, pos, record;
     rejects: file_path, line_no, reason)."""
-    records = (files.select("file_path", F.explode(jsonl_records_column(F.col("body"))).alias("r"))
-                    .select("file_path", "r.line_no", "r.pos", "r.record"))
-    rej = F.transform(_lines(F.col("body")), lambda l, i: _line_rejects(l, (i + 1).cast("long")))
-    rejects = (files.select("file_path", F.explode(rej).alias("r"))
-                    .where(F.col("r.reason").isNotNull())
-                    .select("file_path", "r.line_no", "r.reason"))
+    staged = files.select("file_path", parsed_lines(F.col("body")).alias("_lines"))
+    records = (staged.select("file_path", F.explode(jsonl_records_column(F.col("_lines"))).alias("r"))
+                     .select("file_path", "r.line_no", "r.pos", "r.record"))
+    rejects = (staged.select("file_path", F.explode(jsonl_rejects_column(F.col("_lines"))).alias("r"))
+                     .where(F.col("r.reason").isNotNull())
+                     .select("file_path", "r.line_no", "r.reason"))
     return records, rejects
 
 
@@ -161,9 +171,11 @@ def read_json_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     doc = parse_single(F.col("body"))
     blank = strip_ws(F.coalesce(F.col("body"), F.lit(""))) == ""
     staged = files.select("file_path", "body", doc.alias("_doc"), blank.alias("_blank"))
+    staged = staged.withColumn("_lines", F.when(~F.col("_blank") & F.col("_doc").isNull(),
+                                                parsed_lines(F.col("body"))))
     elems = document_elements(F.col("_doc"))
     doc_records = F.transform(_objects_only(elems), lambda e: record_map(e))
-    line_records = F.transform(jsonl_records_column(F.col("body")), lambda s: s["record"])
+    line_records = F.transform(jsonl_records_column(F.col("_lines")), lambda s: s["record"])
     all_records = (F.when(F.col("_blank"), F.array().cast("array<map<string,string>>"))
                     .when(F.col("_doc").isNotNull(),
                           F.coalesce(doc_records, F.array().cast("array<map<string,string>>")))
@@ -176,9 +188,9 @@ def read_json_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     file_rejects = (staged.where(file_reason.isNotNull())
                           .select("file_path", F.lit(None).cast("long").alias("line_no"),
                                   file_reason.alias("reason")))
-    line_rej = F.transform(_lines(F.col("body")), lambda l, i: _line_rejects(l, (i + 1).cast("long")))
     line_rejects = (staged.where(~F.col("_blank") & F.col("_doc").isNull())
-                          .select("file_path", F.explode(line_rej).alias("r"))
+                          .select("file_path", F.explode(jsonl_rejects_column(F.col("_lines")))
+                                  .alias("r"))
                           .where(F.col("r.reason").isNotNull())
                           .select("file_path", "r.line_no", "r.reason"))
     return records, file_rejects.unionByName(line_rejects)
