@@ -12,7 +12,8 @@ from gradsift.operators import names as N
 from gradsift.operators import records as RC
 from gradsift.operators import standardize as S
 from gradsift.operators.cleaning import compose_entity_text
-from gradsift.operators.matching import canonicalize, fuzzy_match
+from gradsift.functions.text import strip_ws
+from gradsift.operators.matching import canonicalize, fuzzy_match, name_variants
 from gradsift.sources import json_records as R
 from gradsift.sources.dictionary import dictionary_from_df
 from gradsift.sources.tables import read_table
@@ -50,6 +51,12 @@ def canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
                  .unionByName(progs.select(F.lit("program").alias("kind"), *cols)))
 
 
+def university_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of mutually similar raw university spellings (name, cluster)."""
+    names = _scraped(spark, data_dir).select(strip_ws(F.col("university")).alias("name"))
+    return name_variants(names, P.UNIVERSITY_CUTOFF)
+
+
 def unmatched_university_names(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched = (_canonical_universities(spark, data_dir).where(F.col("method") == "none")
                  .select("raw_value", "rewritten"))

@@ -77,3 +77,26 @@ def test_standardize_keeps_every_row(spark):
     out = J.standardize_scraped_records(spark, d)
     assert out.count() == n
     assert out.where("llm_generated_university IS NULL OR llm_generated_program IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_university_name_variants_equal_brute_force(spark, data):
+    d = _dir(data)
+    con = duck(d)
+    raws = [r[0] for r in con.execute("SELECT DISTINCT university FROM scraped_records").fetchall()]
+    names = {pyref.strip(r) for r in raws if r is not None} - {""}
+    want = pyref.name_clusters(names, 0.86)
+    got = dict(rows_of(J.university_name_variants(spark, d)))
+    assert got == want
+
+
+def test_name_variants_follow_chains(spark):
+    from gradsift.operators.matching import name_variants, similar_pairs
+    # Made-up spellings: each neighbour pair is similar, the ends of the chain are not.
+    chain = ["abcdefghij", "abcdefghiX", "abcdefghXX", "abcdefgXXX", "abcdefXXXX"]
+    lone = ["zzzzzzzzzz", "Q"]
+    df = spark.createDataFrame([(n,) for n in chain + lone + [chain[2], None, ""]], "name string")
+    pairs = {tuple(r) for r in similar_pairs(df, 0.86).collect()}
+    assert ("abcdefghij", "abcdefgXXX") not in pairs
+    got = dict(rows_of(name_variants(df, 0.86)))
+    assert got == {**{n: "abcdefXXXX" for n in chain}, "zzzzzzzzzz": "zzzzzzzzzz", "Q": "Q"}
