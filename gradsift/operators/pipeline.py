@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,18 +49,30 @@ def enrich_resumable(spark: SparkSession, df: DataFrame, order: Sequence[str],
     return todo.select("batch_id").distinct().count()
 
 
-def read_state(path: str, key: str, default: dt.date | None) -> dt.date | None:
-    """A small JSON state file holding one ISO date under ``key``."""
-    if not os.path.exists(path):
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_state(spark: SparkSession, path: str, key: str, default: dt.date | None
+               ) -> dt.date | None:
+    """The latest saved value of ``key`` in a state folder, else ``default``.
+
+    The folder is an append-only log of one-row JSON versions written through Spark, so
+    it lives on the shared file system and a failed write leaves earlier versions whole.
+    """
+    if not path_exists(spark, path):
         return default
-    with open(path, encoding="utf-8") as fh:
-        value = json.load(fh).get(key)
-    return dt.date.fromisoformat(value) if value else default
+    log = spark.read.schema(f"version long, {key} date").json(path)
+    row = log.agg(F.max_by(F.col(key), F.col("version")).alias("v"),
+                  F.count(F.lit(1)).alias("n")).first()
+    return row["v"] if row["n"] and row["v"] is not None else default
 
 
-def write_state(path: str, key: str, value: dt.date | None) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = path + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({key: value.isoformat() if value else None}, fh)
-    os.replace(tmp, path)
+def write_state(spark: SparkSession, path: str, key: str, value: dt.date | None) -> None:
+    """Append a new version of ``key``; readers take the highest version."""
+    version = time.time_ns()
+    (spark.createDataFrame([(version, value)], f"version long, {key} date")
+          .coalesce(1).write.mode("append").json(path))

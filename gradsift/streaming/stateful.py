@@ -47,15 +47,22 @@ def first_per_key_stream(stream: DataFrame, key: str, order: Sequence[str],
                   .select(key, *[F.col(f"_f.{c}").alias(c) for c in [*order, *rest]]))
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A stream over the parquet files of one table in ``folder`` (``<name>.parquet``
-    or files under ``<name>.parquet/``)."""
-    import os
+def table_stream(spark: SparkSession, folder: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the parquet files of one table in ``folder``: files arriving under
+    ``<name>.parquet/``, or the single file ``<name>.parquet``. ``max_files_per_trigger``
+    bounds each micro-batch."""
+    from gradsift.operators.pipeline import path_exists
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-                 .parquet(folder))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def count_column(name: str = "n_rows") -> Column:
