@@ -41,9 +41,25 @@ def dedup_first_seen(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return firsts.select(*cols).unionByName(nulls.select(*cols))
 
 
-def absent_keys(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Incoming rows whose key equals no non-NULL stored key (NULL keys never conflict)."""
-    stored = existing.select(key).where(F.col(key).isNotNull())
+# Largest number of distinct incoming keys that is broadcast to filter the stored table
+# (at about 100 bytes per url, some 100 MB).
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def absent_keys(incoming: DataFrame, existing: DataFrame, key: str,
+                broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Incoming rows whose key equals no non-NULL stored key (NULL keys never conflict).
+
+    A load is usually far smaller than the table it goes into. When the batch has at most
+    ``broadcast_limit`` distinct keys (counted first), they are broadcast and the stored
+    table is only scanned - never shuffled - to find the few keys it already holds;
+    otherwise both sides are shuffled on the key.
+    """
+    keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() <= broadcast_limit:
+        stored = existing.select(key).join(F.broadcast(keys), key, "left_semi")
+    else:
+        stored = existing.select(key).where(F.col(key).isNotNull())
     return incoming.join(stored, on=key, how="left_anti")
 
 
