@@ -40,3 +40,17 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_for_python(df):
+    """Give a Python-heavy step at least one input partition per core.
+
+    A small table in one file is read as one partition, and a pandas UDF over it
+    would then run in one task. Only then is the input spread by a round-robin
+    repartition; a large input already has more splits than cores and is left as read,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
