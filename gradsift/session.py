@@ -33,22 +33,28 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` with a reliable checkpoint in the shared folder.
+    """Materialize ``df`` as a parquet table in a fresh folder under the shared folder
+    and read it back.
 
-    Used where a plan reads a table that it is about to rewrite, or where a long plan
-    would otherwise be recomputed after an executor loss.
+    Used where a plan reads a table that it is about to rewrite, where several later
+    steps read the same intermediate result, or where a long plan would otherwise be
+    recomputed after an executor loss. Unlike an RDD checkpoint, which runs the plan
+    once to count and once more to write, the write computes the rows once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def spread_for_python(df):
-    """Give a Python-heavy step at least one input partition per core.
+def spread_across_cores(df):
+    """Give a parse-heavy step (HTML in pandas UDFs, whole-file JSON) at least one
+    input partition per core.
 
-    A small table in one file is read as one partition, and a pandas UDF over it
-    would then run in one task. Only then is the input spread by a round-robin
-    repartition; a large input already has more splits than cores and is left as read,
-    so no shuffle is added at scale.
+    A small table in one file is read as one partition, and the step would then run in
+    one task. Only then is the input spread by a round-robin repartition; a large input
+    already has more splits than cores and is left as read, so no shuffle is added at
+    scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

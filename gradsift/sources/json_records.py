@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradsift.functions.text import strip_ws
+from gradsift.session import spread_across_cores
 
 _ARRAY = "array<variant>"
 _OBJECT = "map<string,variant>"
@@ -48,8 +49,10 @@ def parse_single(text: Column) -> Column:
     malformed text give NULL.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    elems = _as_array(wrapped)
-    return F.when(F.size(elems) == 1, F.element_at(elems, 1))
+    # The parsed array is bound once through a one-element array, so the size test
+    # and the element access do not parse the text twice.
+    return F.transform(F.array(_as_array(wrapped)),
+                       lambda elems: F.when(F.size(elems) == 1, F.element_at(elems, 1)))[0]
 
 
 def document_elements(doc: Column, shapes: str = "all") -> Column:
@@ -88,6 +91,7 @@ def read_json_documents(files: DataFrame, shapes: str = "all") -> tuple[DataFram
 
     records: file_path, rec_pos, record. rejects: file_path, reason.
     """
+    files = spread_across_cores(files)
     doc = parse_single(F.col("body"))
     elements = document_elements(doc, shapes)
     staged = files.select("file_path", F.col("body"), doc.alias("_doc"))
@@ -155,7 +159,7 @@ def jsonl_rejects_column(parsed: Column) -> Column:
 def read_jsonl(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON-lines bodies -> (records: file_path, line_no, pos, record;
     rejects: file_path, line_no, reason)."""
-    staged = files.select("file_path", parsed_lines(F.col("body")).alias("_lines"))
+    staged = spread_across_cores(files).select("file_path", parsed_lines(F.col("body")).alias("_lines"))
     records = (staged.select("file_path", F.explode(jsonl_records_column(F.col("_lines"))).alias("r"))
                      .select("file_path", "r.line_no", "r.pos", "r.record"))
     rejects = (staged.select("file_path", F.explode(jsonl_rejects_column(F.col("_lines"))).alias("r"))
@@ -168,6 +172,7 @@ def read_json_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Either kind per body: one JSON value follows the document shapes, any other
     non-blank body follows the JSON-lines rules. -> (records: file_path, rec_pos, record;
     rejects: file_path, line_no (NULL for a whole file), reason)."""
+    files = spread_across_cores(files)
     doc = parse_single(F.col("body"))
     blank = strip_ws(F.coalesce(F.col("body"), F.lit(""))) == ""
     staged = files.select("file_path", "body", doc.alias("_doc"), blank.alias("_blank"))
