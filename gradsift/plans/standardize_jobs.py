@@ -16,7 +16,7 @@ from gradsift.functions.text import strip_ws
 from gradsift.operators.matching import canonicalize, fuzzy_match, name_variants
 from gradsift.sources import json_records as R
 from gradsift.sources.dictionary import dictionary_from_df
-from gradsift.sources.tables import read_table
+from gradsift.sources.tables import read_for_parsing, read_table
 
 
 def _dicts(spark, data_dir):
@@ -137,7 +137,7 @@ def infer_batch(spark: SparkSession, data_dir: str, model_factory=RuleBasedRepli
 
 
 def _auto_records(spark, data_dir):
-    records, _ = R.read_json_auto(read_table(spark, data_dir, "record_files"))
+    records, _ = R.read_json_auto(read_for_parsing(spark, data_dir, "record_files"))
     return records
 
 

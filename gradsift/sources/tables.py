@@ -12,3 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named table; column pruning and filters push into the parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of whole pages or files that a parse-heavy step consumes, spread
+    across the cores when it comes as fewer splits than cores (see
+    ``spread_across_cores``)."""
+    from gradsift.session import spread_across_cores
+    return spread_across_cores(read_table(spark, data_dir, name))
