@@ -33,12 +33,14 @@ def dedup_first_seen(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     columns in binary order. Rows with a NULL key all pass unchanged."""
     cols = df.columns
     rest = [c for c in cols if c != key and c not in order]
-    firsts = (df.where(F.col(key).isNotNull())
-                .groupBy(key)
+    # One pass over the input: a NULL-key row forms a group of its own through a row id,
+    # so the input (often the output of a parse) is read and computed once.
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    firsts = (df.withColumn("_alone", alone)
+                .groupBy(key, "_alone")
                 .agg(F.min(F.struct(*[F.col(c) for c in [*order, *rest]])).alias("_first"))
                 .select(key, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]))
-    nulls = df.where(F.col(key).isNull())
-    return firsts.select(*cols).unionByName(nulls.select(*cols))
+    return firsts.select(*cols)
 
 
 # Largest number of distinct incoming keys that is broadcast to filter the stored table
