@@ -184,6 +184,20 @@ def late_loaded_rows(df: DataFrame, more_than_days: int = 30) -> DataFrame:
               .where(F.col("lag_days") > more_than_days))
 
 
+def score_scale_audit(df: DataFrame, scales=P.SCORE_SCALES) -> DataFrame:
+    """Per term and origin: rows, and for each score how many rows report it outside
+    its scale (old GRE scores, GPA on a 100 scale or 0). NULL scores are not counted;
+    NULL term and origin form their own groups. A bound marked inclusive admits the
+    value itself; a GPA of exactly 0 is out of scale."""
+    counts = []
+    for col, lo, hi, lo_inclusive in scales:
+        c = F.col(col)
+        below = (c < F.lit(lo)) if lo_inclusive else (c <= F.lit(lo))
+        counts.append(F.count_if(below | (c > F.lit(hi))).alias(f"n_{col}_out"))
+    return (df.groupBy("term", "us_or_international")
+              .agg(F.count(F.lit(1)).alias("n_rows"), *counts))
+
+
 def approx_gpa_quantiles_by_program(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles of GPA per program with Spark's mergeable quantile sketch.
 

@@ -89,6 +89,12 @@ def late_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_loaded_rows(_applicants(spark, data_dir))
 
 
+def score_scale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-scale scores per term and origin, so averages can be read with them in
+    view."""
+    return A.score_scale_audit(_applicants(spark, data_dir))
+
+
 def approx_gpa_quantiles_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_gpa_quantiles_by_program(_applicants(spark, data_dir))
 
@@ -216,6 +222,16 @@ FROM d a JOIN d b ON b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
 GROUP BY a.day, a.n_rows
 """
 
+SCORE_SCALE_AUDIT_SQL = """
+SELECT term, us_or_international, count(*) AS n_rows,
+       count(*) FILTER (WHERE gpa <= 0 OR gpa > 4) AS n_gpa_out,
+       count(*) FILTER (WHERE gre < 260 OR gre > 340) AS n_gre_out,
+       count(*) FILTER (WHERE gre_v < 130 OR gre_v > 170) AS n_gre_v_out,
+       count(*) FILTER (WHERE gre_aw < 0 OR gre_aw > 6) AS n_gre_aw_out
+FROM applicants
+GROUP BY term, us_or_international
+"""
+
 LATE_LOADED_ROWS_SQL = """
 SELECT p_id, date_added, loaded_at,
        CAST(CAST(loaded_at AS DATE) - date_added AS INTEGER) AS lag_days

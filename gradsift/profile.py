@@ -51,6 +51,15 @@ PROGRAM_FIXES = {
     "Info Studies": "Information Studies",
 }
 UNIVERSITY_CUTOFF = 0.86
+
+# Valid score ranges: GPA on a 0-4 scale (0 itself is not a grade anyone reports), the
+# current GRE total 260-340, verbal 130-170 and analytical writing 0-6.
+SCORE_SCALES = (
+    ("gpa", 0.0, 4.0, False),
+    ("gre", 260.0, 340.0, True),
+    ("gre_v", 130.0, 170.0, True),
+    ("gre_aw", 0.0, 6.0, True),
+)
 PROGRAM_CUTOFF = 0.84
 
 # Loaded applicants columns and the record keys that feed them, in priority order.

@@ -22,6 +22,7 @@ CASES = [
     ("monthly_result_counts", Q.MONTHLY_RESULT_COUNTS_SQL, False),
     ("daily_submissions_trailing_week", Q.DAILY_SUBMISSIONS_TRAILING_WEEK_SQL, False),
     ("late_loaded_rows", Q.LATE_LOADED_ROWS_SQL, False),
+    ("score_scale_audit", Q.SCORE_SCALE_AUDIT_SQL, False),
 ]
 
 
