@@ -4,7 +4,7 @@ Alternating large-star and small-star rounds (Kiveris et al., "Connected Compone
 MapReduce and Beyond", SoCC 2014) turn every component into a star around its smallest
 node; each round is two grouped minima and two equi-joins, and the number of rounds
 grows with the logarithm of the component size, not with the longest chain. Each
-round's edges are checkpointed to the shared folder, so neither the lineage nor the
+round's edges are written to the shared folder, so neither the lineage nor the
 plan grows with the number of rounds and a lost executor recomputes one round only.
 """
 
