@@ -113,3 +113,59 @@ def test_link_context_modes(spark):
     assert [(f["term"], f["status"], f["gpa"], f["gre"]) for f in fields] == [
         ("Fall 2026", "Accepted", "3.9", ""), ("Spring 2027", "Rejected", "", "320")]
     del F
+
+
+def _cutoff_by_loop(pages, entries, mark, max_pages, idle_pages=3):
+    """Plain statement of the stop rules: walk the pages in order and stop at the first
+    page past the cap, wholly older than the mark, or ending a run of idle pages."""
+    import datetime as dt
+    first = {}
+    for p, pos, url, _ in sorted(entries):
+        first.setdefault(url, (p, pos))
+    idle, kept = 0, []
+    for ord_, p in enumerate(sorted(pages)):
+        mine = [(pos, url, d) for q, pos, url, d in entries if q == p]
+        dates = [dt.datetime.strptime(d, "%B %d, %Y").date() for _, _, d in mine if d]
+        reasons = []
+        if max_pages is not None and ord_ >= max_pages:
+            reasons.append("page cap")
+        if dates and all(d < mark for d in dates):
+            reasons.append("older than watermark")
+        new = sum(1 for pos, url, d in mine
+                  if d and dt.datetime.strptime(d, "%B %d, %Y").date() >= mark
+                  and first[url] == (p, pos))
+        idle = idle + 1 if new == 0 else 0
+        if idle >= idle_pages:
+            reasons.append("idle run")
+        if reasons:
+            return kept, (p, ord_, reasons)
+        kept.append(p)
+    return kept, (None, len(kept), [])
+
+
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_page_cutoff_and_stop_report_equal_the_loop(spark, seed):
+    import datetime as dt
+    import random
+    from gradsift.operators.merge import page_cutoff, page_flags, stop_report
+    rng = random.Random(seed)
+    # Made-up listing entries: dates around the mark, some undated, urls that repeat.
+    mark = dt.date(2026, 9, 1)
+    pages = list(range(1, 31))
+    entries = []
+    for p in pages:
+        for pos in range(rng.randint(0, 4)):
+            day = mark + dt.timedelta(days=rng.randint(-40, 20) - p)
+            text = day.strftime("%B %d, %Y") if rng.random() > 0.15 else ""
+            entries.append((p, pos, f"https://gradboard.example.test/result/{rng.randint(1, 60)}",
+                            text))
+    pdf = spark.createDataFrame([(p,) for p in pages], "page_no long")
+    edf = spark.createDataFrame(entries, "page_no long, link_pos long, url string, date_added string")
+    for cap in (None, 7):
+        want_kept, (stop_page, n_kept, reasons) = _cutoff_by_loop(pages, entries, mark, cap)
+        got = sorted(r[0] for r in page_cutoff(pdf, edf, mark, cap).select("page_no").collect())
+        assert got == want_kept
+        rep = stop_report(page_flags(pdf, edf, mark, cap)).collect()
+        assert len(rep) == 1
+        assert (rep[0]["page_no"], rep[0]["pages_kept"], list(rep[0]["stop_reasons"])) == \
+            (stop_page, n_kept, reasons)
