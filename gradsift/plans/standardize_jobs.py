@@ -113,6 +113,32 @@ def standardize_scraped_records(spark: SparkSession, data_dir: str) -> DataFrame
                                programs, universities)
 
 
+def standardization_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and standardized name pairs for a person to review: per kind (program or
+    university), raw value (white space stripped) and standardized value, the number
+    of scraped records mapped that way and whether the standardized value is a
+    canonical dictionary name. One aggregate over the standardized records, grouped on
+    both kinds at once; the dictionaries are fixed-size tables."""
+    programs, universities = _dicts(spark, data_dir)
+    std = standardize_scraped_records(spark, data_dir)
+    pairs = std.select(F.explode(F.array(
+        F.struct(F.lit("program").alias("kind"), strip_ws(F.col("program")).alias("raw_value"),
+                 F.col("llm_generated_program").alias("standardized")),
+        F.struct(F.lit("university").alias("kind"),
+                 strip_ws(F.col("university")).alias("raw_value"),
+                 F.col("llm_generated_university").alias("standardized")))).alias("p")
+    ).select("p.*")
+    counts = pairs.groupBy("kind", "raw_value", "standardized").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    canon = (programs.select(F.lit("program").alias("kind"), F.col("name").alias("standardized"))
+             .unionByName(universities.select(F.lit("university").alias("kind"),
+                                               F.col("name").alias("standardized")))
+             .distinct().withColumn("in_dictionary", F.lit(True)))
+    return (counts.join(F.broadcast(canon), ["kind", "standardized"], "left")
+                  .select("kind", "raw_value", "standardized", "n_rows",
+                          F.coalesce("in_dictionary", F.lit(False)).alias("in_dictionary")))
+
+
 class RuleBasedReplier:
     """An offline stand-in for a language model: answers each chat with the JSON that
     the rule-based split gives for the last user message. Useful when no model is

@@ -100,3 +100,26 @@ def test_name_variants_follow_chains(spark):
     assert ("abcdefghij", "abcdefgXXX") not in pairs
     got = dict(rows_of(name_variants(df, 0.86)))
     assert got == {**{n: "abcdefXXXX" for n in chain}, "zzzzzzzzzz": "zzzzzzzzzz", "Q": "Q"}
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_standardization_review_counts_every_record(spark, data):
+    import collections
+    d = _dir(data)
+    con = duck(d)
+    n = con.execute("SELECT count(*) FROM scraped_records").fetchone()[0]
+    canon = {
+        "program": {pyref.strip(r[0]) for r in con.execute("SELECT name FROM canon_programs").fetchall()},
+        "university": {pyref.strip(r[0]) for r in
+                       con.execute("SELECT name FROM canon_universities").fetchall()},
+    }
+    std = J.standardize_scraped_records(spark, d).select(
+        "program", "university", "llm_generated_program", "llm_generated_university").collect()
+    want = collections.Counter()
+    for p, u, sp, su in std:
+        want[("program", pyref.strip(p), sp)] += 1
+        want[("university", pyref.strip(u), su)] += 1
+    got = rows_of(J.standardization_review(spark, d))
+    assert {(k, r, s): c for k, r, s, c, _ in got} == dict(want)
+    assert sum(c for k, _, _, c, _ in got if k == "program") == n
+    assert all(flag == (s in canon[k]) for k, _, s, _, flag in got)
