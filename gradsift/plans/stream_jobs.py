@@ -12,7 +12,10 @@ from gradsift.streaming import stateful as S
 
 def streaming_detail_dedup(spark: SparkSession, data_dir: str, work: str | None = None
                            ) -> DataFrame:
-    """First fetch per url, kept in streaming state; NULL urls pass through."""
+    """First fetch per url, kept in streaming state; NULL urls pass through. The state
+    and the update log live under ``work``, so a later run with the same ``work`` takes
+    only new files and continues from the saved state; each run writes its result table
+    to a new folder and returns it."""
     work = work or new_work_dir(spark, "detail-dedup")
     schema = read_table(spark, data_dir, "detail_pages").select("url", "fetched_at", "html").schema
     stream = S.table_stream(spark, data_dir, "detail_pages", schema)
@@ -24,7 +27,11 @@ def streaming_detail_dedup(spark: SparkSession, data_dir: str, work: str | None
     out = (log.groupBy("url").agg(F.min(F.struct("fetched_at", "html")).alias("_f"))
               .select("url", "_f.fetched_at", "_f.html"))
     nulls = read_table(spark, data_dir, "detail_pages").where(F.col("url").isNull())
-    return out.unionByName(nulls.select("url", "fetched_at", "html"))
+    # The result table of this run: a fresh folder, so a reader never sees a half-written
+    # replacement of an earlier result.
+    result = new_work_dir(spark, "detail-dedup-result")
+    out.unionByName(nulls.select("url", "fetched_at", "html")).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 def streaming_result_counts(spark: SparkSession, data_dir: str, work: str | None = None
