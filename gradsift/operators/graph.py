@@ -40,6 +40,12 @@ def _canonical(edges: DataFrame) -> DataFrame:
                  .distinct())
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of edges and a sum of their hashes: equal when a round changed nothing."""
+    total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), total).head())
+
+
 def component_labels(nodes: DataFrame, edges: DataFrame, node_col: str = "name",
                      label_col: str = "cluster") -> DataFrame:
     """(node, label) for every node: label = the smallest node of its component.
@@ -48,12 +54,11 @@ def component_labels(nodes: DataFrame, edges: DataFrame, node_col: str = "name",
     type (self-loops and repeats are ignored). A node without edges is its own label.
     """
     current = cut_lineage(_canonical(edges))
-    while True:
-        step = cut_lineage(_canonical(_small_star(_canonical(_large_star(current)))))
-        changed = (step.exceptAll(current).limit(1).count()
-                   + current.exceptAll(step).limit(1).count())
-        current = step
-        if changed == 0:
+    seen = _fingerprint(current)
+    while seen[0]:
+        current = cut_lineage(_canonical(_small_star(_canonical(_large_star(current)))))
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
     # Every component is now a star whose centre is its smallest node.
     label = current.groupBy("u").agg(F.min("v").alias("_m"))
