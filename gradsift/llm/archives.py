@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradsift.llm.rows import spread_sample
 from gradsift.session import cut_lineage, new_work_dir
 from gradsift.sources.tables import read_table
 
@@ -28,7 +29,7 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 DICTIONARY_MAGIC = b"]*M\x18"
 
 DICTIONARY_BYTES = 64 << 10
-SAMPLE_RECORDS = 2000
+SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 16 << 10
 LEVEL = 6
 
@@ -37,14 +38,12 @@ _SCHEMA = ("page_id long, url string, record_type string, refers_to long, payloa
 
 
 def train_dictionary(payloads: DataFrame) -> bytes:
-    """A dictionary from the first 16 KB of at most 2,000 payloads, spread over the table.
+    """A dictionary from the first 16 KB of about 1,000 payloads, spread over the table.
 
     Empty when there are too few different payloads to learn from; archives then hold none.
     """
-    sample = (payloads.where(F.octet_length("payload") > 0)
-              .select(F.substring("payload", 1, SAMPLE_BYTES).alias("head"),
-                      F.xxhash64("page_id").alias("draw")).orderBy("draw").limit(SAMPLE_RECORDS))
-    heads = [bytes(r[0]) for r in sample.collect()]
+    sample = spread_sample(payloads.where(F.octet_length("payload") > 0), "page_id", SAMPLE_RECORDS)
+    heads = [bytes(r[0]) for r in sample.select(F.substring("payload", 1, SAMPLE_BYTES)).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, heads).as_bytes() if heads else b""
     except zstandard.ZstdError:

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradsift.llm.rows import spread_sample
 from gradsift.llm.words import Block, blocks, mix, words_of
 from gradsift.sources.tables import read_table
 
 FEATURE_BITS = 18
-#: Most rated documents that the model is fitted on.
+#: About how many rated documents the model is fitted on; twice as many at most.
 SAMPLE_ROWS = 8000
 PENALTY = 0.02
 STEPS = 250
@@ -89,9 +90,9 @@ def fit(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grades: int
     return Grader(weights, order(params))
 
 
-def fit_grader(rated: DataFrame, n_grades: int, sample_rows: int = SAMPLE_ROWS) -> Grader:
+def fit_grader(rated: DataFrame, n_grades: int) -> Grader:
     """Fit on the columns ``text`` and ``grade`` (0 to ``n_grades`` - 1) of ``rated``, which the
-    caller bounds to about ``sample_rows`` rows. Rows with a null grade are left out."""
+    caller bounds, as their features reach the driver. Rows with a null grade are left out."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -102,7 +103,7 @@ def fit_grader(rated: DataFrame, n_grades: int, sample_rows: int = SAMPLE_ROWS)
                     batch.column(1).slice(block.first, len(block))], ["features", "grade"])
 
     chosen = rated.where(F.col("grade").isNotNull()).select("text", F.col("grade").cast("int"))
-    table = chosen.mapInArrow(extract, "features array<int>, grade int").limit(sample_rows).toArrow()
+    table = chosen.mapInArrow(extract, "features array<int>, grade int").toArrow()
     lists = table["features"].combine_chunks()
     counts = np.diff(lists.offsets.to_numpy())
     return fit(np.repeat(np.arange(len(counts)), counts), lists.flatten().to_numpy().astype(np.int64),
@@ -133,7 +134,7 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     rated = labels.select("doc_id", F.when(F.col("toxic") == 1, 0)
                           .when(F.col("toxic") == 0, F.col("quality") + 1).alias("grade"))
-    sample = rated.where("grade IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
+    sample = spread_sample(rated.where("grade IS NOT NULL"), "doc_id", SAMPLE_ROWS)
     grader = fit_grader(docs.join(F.broadcast(sample), "doc_id"), n_grades=3)
     graded = grade(docs, "doc_id", "text", grader)
     return graded.select("doc_id", "expected_grade", F.col("at_least")[0].alias("p_at_least_poor"),

@@ -24,3 +24,10 @@ def unpack(df: DataFrame) -> DataFrame:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
     return F.transform(F.array(value), body)[0]
+
+
+def spread_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, and twice as many at most, spread over the table by a hash of ``key``:
+    the same ones each time. All rows of a smaller table."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * rows)
