@@ -8,8 +8,9 @@ after a few rounds for a long text (Ertl, "SuperMinHash", 2017).
 
 Texts with equal shingle sets are merged first. Different sets that agree on a band of slots
 meet in a bucket. There, members are compared with a few pivots at a time, and only while they
-belong to different groups: a bucket of near copies is settled by one comparison per member,
-and no link between different groups is missed.
+belong to different groups, so that a bucket of near copies takes few comparisons per member.
+Shingles that no other text of the open buckets has bound the similarity from above, which
+settles most of the pairs that remain. No link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradsift.llm.bitmaps import bitmap_of, may_hold
 from gradsift.llm.words import blocks, mix, shingles, words_of
 from gradsift.operators.graph import component_labels
 from gradsift.session import cut_lineage
@@ -79,19 +81,23 @@ def _describe(words_per_shingle: int):
     return describe
 
 
-def _sets(words_per_shingle: int):
+def _sets(words_per_shingle: int, wanted: np.ndarray):
+    """Whole shingle sets of the texts whose set hash may be among the wanted ones."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 part, value = shingles(words_of(block.data, block.bounds), words_per_shingle)
                 ends = np.searchsorted(part, np.arange(len(block) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64)))
+                total = np.r_[np.uint64(0), np.cumsum(mix(value), dtype=np.uint64)]
+                keep = pa.array(may_hold(wanted, total[ends[1:]] - total[ends[:-1]]))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, len(block)),
-                    pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64)))], ["id", "shingles"])
+                    batch.column(0).slice(block.first, len(block)).filter(keep), lists.filter(keep)],
+                    ["id", "shingles"])
     return read
 
 
-def _alike(n: str, other: str):
+def _alike(n: str, other: str) -> Column:
     """Set sizes that allow the similarity."""
     return 100 * F.least(n, other) >= SIMILARITY_PERCENT * F.greatest(n, other)
 
@@ -106,6 +112,27 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                       ).select("u", "v")
 
 
+def _shareable(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id`` and ``common``, how many of its shingles any other of the placed texts has."""
+    held = sets.join(placed.select("id").distinct(), "id").select("id", F.explode("shingles").alias("x"))
+    counts = held.groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    alone = counts.where("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
+    return (sets.select("id", F.size("shingles").alias("size")).join(alone, "id", "left")
+                .select("id", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")))
+
+
+def _reachable(one: str, two: str) -> Column:
+    """Whether two texts can be similar, as they share no shingle that only one of them has."""
+    most = F.least(f"{one}.common", f"{two}.common")
+    return 100 * most >= SIMILARITY_PERCENT * (F.col(f"{one}.n") + F.col(f"{two}.n") - most)
+
+
+def _first_shared(one: str, two: str) -> Column:
+    """The first bucket that two texts share: the one in which they are compared."""
+    return F.get(F.filter(F.zip_with(one, two, lambda a, b: F.when(a == b, a)),
+                          lambda x: x.isNotNull()), F.lit(0))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     words_per_shingle: int = 5) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
@@ -125,41 +152,44 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           .agg(F.min("id").alias("u"), F.min_by("bands", "id").alias("bands")))
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("u").alias("id"),
-                             F.col("n_shingles").alias("n"))
+                             F.col("n_shingles").alias("n"), "set_a")
     pivots = (members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("pivot"),
                                             F.count(F.lit(1)).alias("size"))
               .where("size > 1"))
     members = cut_lineage(members.join(cut_lineage(pivots), "bucket"))
     ids = members.select("id").distinct()
-    sets = cut_lineage(narrow.join(ids, "id", "left_semi").mapInArrow(
-        _sets(words_per_shingle), "id long, shingles array<long>").dropDuplicates(["id"]))
+    sets = narrow.mapInArrow(_sets(words_per_shingle, bitmap_of(members, "set_a")),
+                             "id long, shingles array<long>")
+    sets = cut_lineage(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]))
 
     pairs = (members.where((F.col("id") != F.col("pivot.id")) & _alike("n", "pivot.n"))
              .select(F.col("pivot.id").alias("u"), F.col("id").alias("v")).distinct())
     links = cut_lineage(_links(pairs, sets))
     labels = cut_lineage(component_labels(ids, links, "id", "label"))
-    tried, step = 1, 2
+    tried, step = 1, 1
     while True:
         placed = members.join(labels, "id")
-        open_buckets = (placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"),
-                                                     F.count(F.lit(1)).alias("n_members"))
-                        .where((F.col("a") != F.col("b")) & (F.col("n_members") > tried + 1)))
-        ranked = cut_lineage(placed.join(open_buckets.select("bucket"), "bucket").select(
-            "bucket", "id", "n", "label",
-            F.row_number().over(Window.partitionBy("bucket").orderBy("id")).alias("rank")))
-        one, two = ranked.alias("one"), ranked.alias("two")
-        pivot_rows = one.where((F.col("rank") > tried) & (F.col("rank") <= tried + step))
-        pairs = (pivot_rows.join(two, "bucket")
+        undecided = (placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"),
+                                                  F.count(F.lit(1)).alias("n_members"))
+                     .where((F.col("a") != F.col("b")) & (F.col("n_members") > tried + 1)))
+        placed = cut_lineage(placed.join(undecided.select("bucket"), "bucket")
+                             .select("bucket", "id", "n", "label"))
+        if placed.isEmpty():
+            break
+        bands = classes.select(F.col("u").alias("id"), "bands")
+        ranked = cut_lineage(placed.join(_shareable(placed, sets).join(bands, "id"), "id").withColumn(
+            "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
+        one = ranked.where((F.col("rank") > tried) & (F.col("rank") <= tried + step)).alias("one")
+        pairs = (one.join(ranked.alias("two"), "bucket")
                  .where((F.col("one.rank") < F.col("two.rank"))
-                        & (F.col("one.label") != F.col("two.label")) & _alike("one.n", "two.n"))
+                        & (F.col("one.label") != F.col("two.label")) & _reachable("one", "two")
+                        & (F.col("one.bucket") == _first_shared("one.bands", "two.bands")))
                  .select(F.col("one.id").alias("u"), F.col("two.id").alias("v")).distinct())
         more = cut_lineage(_links(pairs, sets))
         tried, step = tried + step, step * 2
         if not more.isEmpty():
             links = cut_lineage(links.unionByName(more))
             labels = cut_lineage(component_labels(ids, links, "id", "label"))
-        if ranked.where(F.col("rank") > tried + 1).isEmpty():
-            break
 
     merged = cut_lineage(classes.join(labels, classes["u"] == labels["id"], "left").select(
         *same, F.coalesce("label", "u").alias("component_id")))

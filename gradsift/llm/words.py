@@ -10,7 +10,7 @@ never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,27 +118,28 @@ def words_of(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True,
                  mix((sums[end] - sums[start]) * down[start]))
 
 
-def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: Words, size: int, short: bool = True,
+             recode: Callable[[np.ndarray], np.ndarray] = lambda x: x) -> tuple[np.ndarray, np.ndarray]:
     """(part, hash) of the distinct runs of ``size`` words within each part, ordered by part
-    and hash. A part with fewer words gives its whole sequence as one run."""
-    if not len(words.part):
-        return words.part, words.hash
-    count = np.bincount(words.part)
-    first = np.flatnonzero(np.r_[True, words.part[1:] != words.part[:-1]])
-    short = first[count[words.part[first]] < size]
-    value = words.hash.copy()
+    and hash. A part with fewer words gives its whole sequence as one run, or nothing if
+    ``short`` is off. ``recode`` maps hashes one to one before they are ordered."""
+    value, count = words.hash.copy(), np.bincount(words.part)
     for step in range(1, size):
-        value[:-step or None] = mix(value[:-step]) + words.hash[step:]
+        value[:-step] = mix(value[:-step]) + words.hash[step:]
     whole = np.zeros(len(value), bool)
     if len(value) >= size:
         whole[:len(value) - size + 1] = words.part[:len(value) - size + 1] == words.part[size - 1:]
-    for at in short:
-        run = np.uint64(count[words.part[at]])
-        for one in words.hash[at:at + int(run)]:
-            run = mix(np.array([run]))[0] ^ one
-        value[at], whole[at] = run, True
-    part, value = words.part[whole], value[whole]
+    if short and len(value):
+        first = np.flatnonzero(np.r_[True, words.part[1:] != words.part[:-1]])
+        for at in first[count[words.part[first]] < size]:
+            n = int(count[words.part[at]])
+            run = np.array([n], np.uint64)
+            for one in words.hash[at:at + n]:
+                run = mix(run) + one
+            value[at], whole[at] = run[0], True
+    part, value = words.part[whole], recode(value[whole])
     order = np.lexsort((value, part))
     part, value = part[order], value[order]
-    fresh = np.r_[True, (part[1:] != part[:-1]) | (value[1:] != value[:-1])]
+    fresh = np.ones(len(part), bool)
+    fresh[1:] = (part[1:] != part[:-1]) | (value[1:] != value[:-1])
     return part[fresh], value[fresh]
