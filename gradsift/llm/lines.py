@@ -1,13 +1,13 @@
 """Remove lines that repeat an earlier line of any document, exactly or nearly.
 
-Two lines match when the sets of their words have a Jaccard similarity of 0.8 or more. The
-search is an exact set-similarity join. Words are ordered by rarity, and similar lines must
-share one of their first few, rarest words; the sizes of the sets and the positions of the
-shared word then rule out most pairs before whole sets are compared.
-
-Rarity comes from a table of fixed size that counts words by the leading bits of their hash.
-Any order of the words gives exact results; a good one only makes fewer lines meet. Equal
-lines are merged first. Lines that share a word are compared with the earliest ones among
+Two lines match when the sets of their tokens, runs of five words, have a Jaccard similarity
+of 0.8 or more. The search is an exact set-similarity join. Tokens are ordered by rarity, and
+similar lines must share one of their first few, rarest tokens; the sizes of the sets and the
+positions of the shared token then rule out most pairs before whole sets are compared.
+
+Rarity comes from a table of fixed size that counts tokens by the leading bits of their hash.
+Any order of the tokens gives exact results; a good one only makes fewer lines meet. Equal
+lines are merged first. Lines that share a token are compared with the earliest ones among
 them, a few at a time, and only while no match was found, so that a large group of similar
 lines takes one comparison per line.
 """
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from gradsift.llm.bitmaps import bitmap_of, may_hold
 from gradsift.llm.rows import ROW, bind, pack, unpack
-from gradsift.llm.words import blocks, mix, words_of
+from gradsift.llm.words import Block, blocks, mix, shingles, words_of
 from gradsift.session import cut_lineage
 from gradsift.sources.tables import read_table
 
 SLOT_BITS = 16
-#: Shorter lines stay: they say too little to be copies of each other.
-MIN_WORDS = 5
+#: Words in a token. Lines with fewer words stay: they say too little to be copies.
+RUN = 5
 #: Similarity as a fraction, for exact arithmetic on whole numbers.
 NUMERATOR, DENOMINATOR = 4, 5
 
@@ -40,7 +40,8 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
         for block in blocks(batch.column(0)):
-            slot = words_of(block.data, block.bounds).hash >> np.uint64(64 - SLOT_BITS)
+            runs = shingles(words_of(block.data, block.line_bounds()), RUN, short=False)[1]
+            slot = runs >> np.uint64(64 - SLOT_BITS)
             counts += np.bincount(slot.astype(np.int64), minlength=len(counts))
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
@@ -57,29 +58,21 @@ def rarity_ranks(docs: DataFrame, text: str) -> np.ndarray:
     return ranks
 
 
-def _line_sets(block, ranks: np.ndarray):
-    """Lines with enough different words: number of the text, line, first word, size; and the
-    words of all of them, each line's rarest first."""
-    bounds = block.line_bounds()
-    words = words_of(block.data, bounds)
+def _line_sets(block: Block, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lines with a token: number of the text, line, first token, size and two hashes of the
+    set; and the tokens of all of them, each line's rarest first."""
     low = np.uint64(64 - SLOT_BITS)
-    token = (ranks[(words.hash >> low).astype(np.int64)] << low) | (
-        words.hash & np.uint64((1 << (64 - SLOT_BITS)) - 1))
-    order = np.lexsort((token, words.part))
-    line, token = words.part[order], token[order]
-    if len(line):
-        fresh = np.r_[True, (line[1:] != line[:-1]) | (token[1:] != token[:-1])]
-        line, token = line[fresh], token[fresh]
-    first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else line
-    size = np.diff(np.r_[first, len(line)])
+    by_rarity = lambda x: (ranks[(x >> low).astype(np.int64)] << low) | (
+        x & np.uint64((1 << (64 - SLOT_BITS)) - 1))
+    line, token = shingles(words_of(block.data, block.line_bounds()), RUN, False, by_rarity)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(first, append=len(line))
     feeds = np.r_[0, np.cumsum(block.data == 10)]
     text_first = np.arange(len(block)) + feeds[block.bounds[:-1]]
     text = np.searchsorted(text_first, line[first], "right") - 1
     sums = [np.r_[np.uint64(0), np.cumsum(mix(token + np.uint64(k)), dtype=np.uint64)] for k in (0, 1)]
-    sets = [s[first + size] - s[first] for s in sums]
-    long = size >= MIN_WORDS
-    return (text[long], (line[first] - text_first[text])[long], first[long], size[long],
-            *(s[long] for s in sets), token)
+    return (text, line[first] - text_first[text], first, size,
+            *(x[first + size] - x[first] for x in sums), token)
 
 
 def _lists(token: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.ListArray:
@@ -105,7 +98,7 @@ def _describe(ranks: np.ndarray):
 
 
 def _fetch(ranks: np.ndarray, wanted: np.ndarray):
-    """Whole sets of the lines that may be among the wanted ones."""
+    """Whole sets of the lines that may be among the wanted ones, by the same hash."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -194,7 +187,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """The rows of ``docs`` with repeated lines taken out of ``text``; other columns unchanged.
 
     Documents come in order of ``key`` (nulls first), lines in their order. Lines of fewer than
-    five different words stay. Every row stays, even with no line left; a null text stays null.
+    five words stay. Every row stays, even with no line left; a null text stays null.
     Rows equal in key and text count as one document and are cut alike.
     """
     return unpack(_cut(docs, key, text).withColumn(ROW, F.col(ROW).withField(text, F.col("kept_text"))))
