@@ -17,8 +17,9 @@ def mean2(c: Column) -> Column:
     """Mean of a double column, skipping NULLs, rounded half-up to 2 decimals, as double.
 
     The values are summed as decimals, so the result does not depend on summation order.
+    Values of 10^14 and more cannot be scores and are skipped like NULLs.
     """
-    return F.round(F.avg(c.cast(_DEC)), 2).cast("double")
+    return F.round(F.avg(c.try_cast(_DEC)), 2).cast("double")
 
 
 def pct2(numer: Column, denom: Column) -> Column:

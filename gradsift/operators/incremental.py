@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradsift.session import cut_lineage
+
 
 def watermark_filter(df: DataFrame, date_col: str, watermark: dt.date | None) -> DataFrame:
     """Keep rows dated on or after the watermark; with no watermark keep everything."""
@@ -43,25 +45,14 @@ def dedup_first_seen(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return firsts.select(*cols)
 
 
-# Largest number of distinct incoming keys that is broadcast to filter the stored table
-# (at about 100 bytes per url, some 100 MB).
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def absent_keys(incoming: DataFrame, existing: DataFrame, key: str,
-                broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def absent_keys(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Incoming rows whose key equals no non-NULL stored key (NULL keys never conflict).
 
-    A load is usually far smaller than the table it goes into. When the batch has at most
-    ``broadcast_limit`` distinct keys (counted first), they are broadcast and the stored
-    table is only scanned - never shuffled - to find the few keys it already holds;
-    otherwise both sides are shuffled on the key.
+    Only the stored keys that the batch also has take part in the final join; adaptive
+    execution broadcasts the batch's keys when they are few.
     """
     keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
-    if keys.count() <= broadcast_limit:
-        stored = existing.select(key).join(F.broadcast(keys), key, "left_semi")
-    else:
-        stored = existing.select(key).where(F.col(key).isNotNull())
+    stored = existing.select(key).join(keys, key, "left_semi").distinct()
     return incoming.join(stored, on=key, how="left_anti")
 
 
@@ -82,20 +73,20 @@ def with_ordinals(df: DataFrame, order: Sequence[str], name: str, start: int | D
                   ) -> DataFrame:
     """Number rows 0, 1, 2, ... (plus ``start``) in ``order`` without a global window.
 
-    Rows are range-partitioned and sorted on ``order`` (which must be a total order);
-    each row's number is its partition's offset plus its position inside the partition.
-    ``start`` is an int or a one-row, one-column DataFrame (a scalar subquery). The
-    offsets table has one row per partition, so broadcasting it is bounded. The caller
-    should materialize ``df`` first so both passes see the same rows.
+    Rows are range-partitioned and sorted on ``order`` and written once with their place:
+    partition and position inside it. The count of each partition and the numbers both come
+    from that written table, so they always agree. ``start`` is an int or a one-row,
+    one-column DataFrame (a scalar subquery). The offsets table has one row per partition,
+    so broadcasting it is bounded.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("_part", F.spark_partition_id())
-                    .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    placed = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                           .withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    local = F.col("_place") - F.shiftleft("_part", 33)
     base = F.lit(start) if isinstance(start, int) else start.select(start.columns[0]).scalar()
-    out = (tagged.join(F.broadcast(offsets), "_part")
-                 .withColumn(name, (F.col("_off") + local + base).cast("long")))
-    return out.drop("_part", "_mid", "_off")
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+                  .withColumn(name, (F.col("_off") + local + base).cast("long"))
+                  .drop("_part", "_place", "_off"))

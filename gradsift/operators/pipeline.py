@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradsift.operators.incremental import with_ordinals
-from gradsift.session import cut_lineage
+from gradsift.session import cut_lineage, path_exists
 
 
 def _finished_batches(spark: SparkSession, output: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output).select("batch_id").distinct()
-    except Exception:  # no output yet
+    if not path_exists(spark, f"{output}/_SUCCESS"):  # no run has finished yet
         return None
+    return spark.read.parquet(output).select("batch_id").distinct()
 
 
 def enrich_resumable(spark: SparkSession, df: DataFrame, order: Sequence[str],
@@ -45,17 +44,10 @@ def enrich_resumable(spark: SparkSession, df: DataFrame, order: Sequence[str],
     if todo.isEmpty():
         return 0
     result = transform(todo.drop("_ord"))
-    result.write.mode("append").partitionBy("batch_id").parquet(output)
+    result.repartition("batch_id").write.mode("append").partitionBy("batch_id").parquet(output)
     return todo.select("batch_id").distinct().count()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_state(spark: SparkSession, path: str, key: str, default: dt.date | None
                ) -> dt.date | None:
     """The latest saved value of ``key`` in a state folder, else ``default``.

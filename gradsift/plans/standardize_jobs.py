@@ -12,7 +12,7 @@ from gradsift.operators import names as N
 from gradsift.operators import records as RC
 from gradsift.operators import standardize as S
 from gradsift.operators.cleaning import compose_entity_text
-from gradsift.functions.text import strip_ws
+from gradsift.functions.text import clean_text, strip_ws
 from gradsift.operators.matching import canonicalize, fuzzy_match, name_variants
 from gradsift.sources import json_records as R
 from gradsift.sources.dictionary import dictionary_from_df
@@ -94,14 +94,19 @@ def standardize_scraped(scraped: DataFrame, replies: DataFrame, programs: DataFr
     """Scraped records plus the two standardized names; every row is kept.
 
     The record's text is its ``program, university`` composition. The reply used is the
-    latest one stored for the record's url; records without a reply take the rule path.
+    latest one stored for the record's url, if it answers this record's text or its program
+    alone and not an older version of the record; other records take the rule path.
     """
     base = scraped.withColumn("text", compose_entity_text(F.col("program"), F.col("university")))
     latest = S.latest_reply_per_key(replies.select("reply_id", "url", "input_text", "reply"), "url")
     parsed = S.extract_reply_fields(latest).select(
-        "url", F.col(S.PROGRAM_FIELD).alias("reply_program"),
+        "url", "input_text", F.col(S.PROGRAM_FIELD).alias("reply_program"),
         F.col(S.UNIVERSITY_FIELD).alias("reply_university"))
     joined = base.join(parsed, "url", "left")
+    asked = clean_text(F.col("input_text"))
+    current = (asked == clean_text(F.col("text"))) | (asked == clean_text(F.col("program")))
+    joined = joined.withColumns({c: F.when(current, F.col(c)) for c in
+                                 ("reply_program", "reply_university")}).drop("input_text")
     out = S.standardize_texts(joined, programs, universities)
     return out.drop("text", "reply_program", "reply_university")
 

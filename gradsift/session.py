@@ -13,12 +13,14 @@ _WORK_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder (``spark.checkpoint.dir``).
 
-    On a cluster this setting names storage that every executor can reach. Only when it is
-    unset (a local session in a test) do we create a private folder and record it in the
-    session, so later calls agree.
+    On a cluster this setting must name storage that every executor can reach. Only a local
+    session may leave it unset; it then gets a private folder, recorded in the session so
+    that later calls agree.
     """
     current = spark.conf.get(_WORK_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_WORK_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="gradsift-")
         spark.conf.set(_WORK_KEY, current)
     sc = spark.sparkContext
@@ -27,6 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/gradsift/{name}-{uuid.uuid4().hex[:12]}"

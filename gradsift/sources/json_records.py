@@ -43,15 +43,19 @@ def record_map(v: Column) -> Column:
 def parse_single(text: Column) -> Column:
     """The text's one JSON value as VARIANT, else NULL.
 
-    ``try_parse_json`` alone would accept the first line of a JSON-lines text, so the
-    text is wrapped in brackets and must hold exactly one element. Duplicate keys and
-    malformed text give NULL.
+    ``try_parse_json`` ignores what follows the first value, so the text is put into an
+    array in front of an end marker: exactly two elements, the marker last, mean that the
+    parser read all of the text as one value. Duplicate keys and malformed text give NULL.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+    marker = F.concat(F.lit("end of text "), F.length(text).cast("string"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), marker, F.lit('"]')))
     # The parsed array is bound once through a one-element array, so the size test
     # and the element access do not parse the text twice.
     return F.transform(F.array(_as_array(wrapped)),
-                       lambda elems: F.when(F.size(elems) == 1, F.element_at(elems, 1)))[0]
+                       lambda elems: F.when(
+                           (F.size(elems) == 2)
+                           & (F.try_variant_get(F.get(elems, F.lit(1)), "$", "string") == marker),
+                           F.get(elems, F.lit(0))))[0]
 
 
 def document_elements(doc: Column, shapes: str = "all") -> Column:
@@ -91,7 +95,6 @@ def read_json_documents(files: DataFrame, shapes: str = "all") -> tuple[DataFram
     records: file_path, rec_pos, record. rejects: file_path, reason.
     """
     doc = parse_single(F.col("body"))
-    elements = document_elements(doc, shapes)
     staged = files.select("file_path", F.col("body"), doc.alias("_doc"))
     staged = staged.select("file_path", "body", "_doc",
                            document_elements(F.col("_doc"), shapes).alias("_elems"))
@@ -102,7 +105,6 @@ def read_json_documents(files: DataFrame, shapes: str = "all") -> tuple[DataFram
     rejects = (staged.select("file_path", document_rejection(F.col("body"), F.col("_doc"),
                                                              F.col("_elems")).alias("reason"))
                      .where(F.col("reason").isNotNull()))
-    del elements
     return records, rejects
 
 
@@ -186,7 +188,9 @@ def read_json_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .select("file_path", F.col("rec_pos").cast("long"), "record"))
     file_reason = (F.when(F.col("_blank"), F.lit("empty file"))
                     .when(F.col("_doc").isNotNull() & elems.isNull(),
-                          F.lit("top-level value is not an array or object")))
+                          F.lit("top-level value is not an array or object"))
+                    .when(F.col("_doc").isNotNull() & (F.size(_objects_only(elems)) == 0),
+                          F.lit("no object records")))
     file_rejects = (staged.where(file_reason.isNotNull())
                           .select("file_path", F.lit(None).cast("long").alias("line_no"),
                                   file_reason.alias("reason")))

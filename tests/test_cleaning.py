@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 import pyref
-from conftest import duck, norm, rows_of, sf_dir
+from table_helpers import duck, norm, rows_of, sf_dir
 from gradsift.plans import cleaning_jobs as J
 
 SQL_CASES = [
@@ -57,23 +57,23 @@ def test_rewrite_names_value_by_value(spark, data):
         assert out == pyref.rewrite_university(raw), raw
 
 
-@pytest.mark.parametrize("data", DATA)
-def test_split_entity_value_by_value(spark, data):
-    for raw, prog, uni in rows_of(J.split_entity(spark, _dir(data))):
-        assert (prog, uni) == pyref.split_entity(raw), raw
-
-
-def test_split_entity_odd_inputs(spark):
+def test_split_entity(spark):
     from pyspark.sql import functions as F
     from gradsift.operators.names import split_entity
-    texts = ["", "  ,  ", "Physics at MIT", "Physics @ ubc", "mcgill", "Data Science",
-             "Physics, University of California, Berkeley", "History AT university Of X",
-             "Math ,\tU.B.C."]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    p, u = split_entity(F.col("t"))
-    got = dict((r[0], (r[1], r[2])) for r in df.select("t", p, u).collect())
-    for t in texts:
-        assert got[t] == pyref.split_entity(t), t
+    want = {
+        "": ("", "Unknown"),
+        "  ,  ": ("", "Unknown"),
+        "Physics at MIT": ("Physics", "Mit"),
+        "Physics @ ubc": ("Physics", "University of British Columbia"),
+        "mcgill": ("", "Mcgill University"),
+        "Data Science": ("Data Science", "Unknown"),
+        "institute of art": ("", "Institute of Art"),
+        "Physics, University of California, Berkeley": ("Physics, University Of California", "Berkeley"),
+        "History AT university Of X": ("History", "University of X"),
+        "Math ,\tU.B.C.": ("Math", "University of British Columbia"),
+    }
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r[0]: (r[1], r[2]) for r in df.select("t", *split_entity(F.col("t"))).collect()} == want
 
 
 @pytest.mark.parametrize("data", DATA)

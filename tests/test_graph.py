@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from conftest import rows_of
+from table_helpers import rows_of
 from gradsift.operators.graph import component_labels
 
 

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, sf_dir
+from table_helpers import duck, rows_of, sf_dir
 from gradsift import profile as P
 from gradsift.operators.incremental import dedup_first_seen
 from gradsift.plans import load_jobs as L
@@ -152,6 +152,8 @@ def test_streaming_record_ingest_restarts(spark):
     work = os.path.join(tempfile.mkdtemp(prefix="gradsift-work-"), "w")
     snapshot = read_table(spark, SMALL, "applicants")
     snapshot.write.parquet(os.path.join(root, "applicants.parquet"))
+    for name in ("canon_programs", "canon_universities"):
+        read_table(spark, SMALL, name).write.parquet(os.path.join(root, f"{name}.parquet"))
     _arrive(spark, SMALL, root, "record_files", 0, 2)
     first = PJ.streaming_record_ingest(spark, root, work).count()
     _arrive(spark, SMALL, root, "record_files", 1, 2)
@@ -211,3 +213,49 @@ def test_incremental_pull_refresh_moves_the_mark(spark):
     again = PJ.incremental_pull_refresh(spark, SMALL, work).collect()
     assert len({r["url"] for r in again if r["url"]}) == \
         len([r for r in again if r["url"]])
+
+
+def test_ordinals_are_gapless_over_many_partitions(spark):
+    from gradsift.operators.incremental import with_ordinals
+    df = spark.range(0, 300_000, 1, 8).select(
+        F.xxhash64("id").alias("k"), F.repeat(F.col("id").cast("string"), 20).alias("wide"))
+    got = with_ordinals(df, ["k"], "n")
+    row = got.agg(F.count("n"), F.count_distinct("n"), F.min("n"), F.max("n")).head()
+    assert tuple(row) == (300_000, 300_000, 0, 299_999)
+
+
+def test_all_records_survive_export_and_standardization_at_a_larger_size(spark):
+    from table_helpers import sf_dir
+    n = read_table(spark, sf_dir("0.1"), "scraped_records").count()
+    assert L.export_record_documents(spark, sf_dir("0.1")).agg(F.sum("n_rows")).head()[0] == n
+
+
+def test_an_empty_batch_changes_nothing(spark):
+    from gradsift.sources import applicants_table as AT
+    table = os.path.join(tempfile.mkdtemp(prefix="gradsift-t-"), "table")
+    rows = read_table(spark, SMALL, "applicants").where("date_added IS NOT NULL").limit(50)
+    AT.append_rows(rows, table)
+    day = AT.read_applicants(spark, table).agg(F.max("date_added")).head()[0]
+    batch = rows.withColumns({"file_path": F.lit("f"), "rec_pos": F.col("p_id")})
+    assert AT.load_batch(spark, batch.limit(0), table, day, L.ORDER).count() == 0
+    assert AT.read_applicants(spark, table).count() == 50
+    # The same batch again replaces the day and stores no url twice.
+    AT.load_batch(spark, batch, table, day, L.ORDER)
+    urls = [r[0] for r in AT.read_applicants(spark, table).where("url IS NOT NULL").select("url").collect()]
+    assert len(urls) == len(set(urls))
+
+
+def test_ingest_does_not_depend_on_the_size_of_micro_batches(spark):
+    files = [  # made-up record files, later dates first
+        ("a.json", '[{"program": "Law", "url": "u1", "date_added": "December 1, 2026"}]'),
+        ("b.json", '[{"program": "Art", "url": "u2", "date_added": "October 1, 2026"}]'),
+        ("c.json", '[{"program": "Music", "url": "u3", "date_added": "September 2, 2026"}]')]
+    root = tempfile.mkdtemp(prefix="gradsift-stream-")
+    for t in ("applicants", "canon_programs", "canon_universities"):
+        read_table(spark, SMALL, t).write.parquet(os.path.join(root, f"{t}.parquet"))
+    for f in files:
+        (spark.createDataFrame([f], "file_path string, body string").coalesce(1)
+         .write.mode("append").parquet(os.path.join(root, "record_files.parquet")))
+    for size in (1, 200):
+        got = PJ.streaming_record_ingest(spark, root, files_per_batch=size)
+        assert sorted(r[0] for r in got.select("url").collect()) == ["u1", "u2", "u3"]

@@ -1,7 +1,7 @@
 import pytest
 
 import pyref
-from conftest import duck, norm, rows_of, sf_dir
+from table_helpers import duck, norm, rows_of, sf_dir
 from gradsift.plans import standardize_jobs as J
 
 DATA = ["0.01", "odd"]

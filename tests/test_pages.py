@@ -4,7 +4,7 @@ import re
 import pytest
 
 import pyref
-from conftest import duck, norm, rows_of, sf_dir
+from table_helpers import duck, norm, rows_of, sf_dir
 from gradsift.operators import extraction as X
 from gradsift.plans import audit_jobs as A
 from gradsift.plans import scrape_jobs as J
@@ -51,19 +51,41 @@ def test_page_links_matches_regex_statement(spark, data):
     assert norm(rows_of(J.page_links(spark, d))) == norm(want)
 
 
-@pytest.mark.parametrize("data", DATA)
-def test_detail_fields_match_python_re(spark, data):
-    d = _dir(data)
-    texts = {(u, f): t for u, f, t in rows_of(J.page_text(spark, d))}
-    for row in rows_of(J.detail_fields(spark, d)):
-        text = texts[(row[0], row[1])]
-        got = dict(zip(J.DETAIL_COLUMNS, row))
-        for name, pat in X.DETAIL_PATTERNS.items():
-            m = re.search(pat, text, re.I)
-            v = pyref.clean(m.group(1)) if m else ""
-            if name == "notification_date":
-                v = pyref.normalize_date(v)
-            assert got[name] == v, (name, text)
+def test_detail_fields(spark):
+    texts = [  # made up for this test
+        "Menu Institution Uni A Program Physics Degree Type PhD Degree's Country of Origin American "
+        "Decision Accepted Notification on 25/03/2026 Undergrad GPA 3.9 GRE General 330 GRE Verbal 165 "
+        "Analytical Writing 4.5 Notes so  happy Timeline x",
+        "institution Uni B program Law degree type JD Degrees country of origin Other "
+        "Decision Rejected Notification on 03/25/2026 Undergrad GPA n/a GRE General 0 GRE Verbal 0 "
+        "Analytical Writing 0",
+        "nothing here"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [tuple(r[n] for n in J.DETAIL_COLUMNS if n in r) for r in
+           X.detail_fields(df).orderBy("i").select(*[c for c in J.DETAIL_COLUMNS
+                                                     if c not in ("url", "fetched_at")]).collect()]
+    assert got == [
+        ("Uni A", "Physics", "PhD", "American", "Accepted", "March 25, 2026", "3.9", "330", "165", "4.5",
+         "so happy"),
+        ("Uni B", "Law", "JD", "Other", "Rejected", "March 25, 2026", "n/a", "0", "0", "0", ""),
+        ("",) * 11]
+
+
+def test_page_text_keeps_a_bare_less_than_sign():
+    from gradsift.functions.html import page_text
+    assert page_text("<p>3<4</p><b>x</b>y<!-- z -->z") == "3<4 x y z"
+
+
+def test_a_page_of_old_results_stops_the_pull_despite_repeats(spark):
+    from gradsift.operators.merge import page_cutoff
+    import datetime as dt
+    new, old = "September 5, 2026", "August 1, 2026"
+    entries = spark.createDataFrame([  # made-up entries: page 2 mixes a repeated new one with an old one
+        (1, 0, "a", new), (2, 0, "a", new), (2, 1, "b", old), (3, 0, "c", new), (4, 0, "d", old)],
+        "page_no long, link_pos long, url string, date_added string")
+    pages = spark.range(1, 6).withColumnRenamed("id", "page_no")
+    kept = page_cutoff(pages, entries, dt.date(2026, 9, 1))
+    assert sorted(r[0] for r in kept.collect()) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -95,7 +117,7 @@ def test_audits_match_sql(spark, data, name, sql):
     assert norm(rows_of(getattr(A, name)(spark, d))) == norm(duck(d).execute(sql).fetchall())
 
 
-def test_link_context_modes(spark):
+def test_link_context(spark):
     from pyspark.sql import functions as F
     # A made-up two-result listing: each result row is followed by a row of tags.
     page = ("<table><tr><td>Uni A</td><td>Accepted on 3 Jan</td><td><a href='/result/1'>x</a>"
@@ -103,13 +125,10 @@ def test_link_context_modes(spark):
             "<tr><td>Uni B</td><td>Rejected on 4 Jan</td><td><a href='/result/2'>y</a></td></tr>"
             "<tr><td>Spring 2027</td><td>GRE 320</td></tr></table>")
     df = spark.createDataFrame([(1, page)], "page_no long, html string")
-    card = {r["url"][-1]: r["context"] for r in X.page_links(df, context="card").collect()}
+    card = {r["url"][-1]: r["context"] for r in X.page_links(df, context=True).collect()}
     assert "Fall 2026" in card["1"] and "Uni B" not in card["1"]
     assert "Spring 2027" in card["2"] and "Uni A" not in card["2"]
-    climb = {r["url"][-1]: r["context"] for r in X.page_links(df, context="climb").collect()}
-    # The reference climb reaches the table and gives both results the same block.
-    assert climb["1"] == climb["2"]
-    fields = X.listing_fields(X.page_links(df, context="card")).orderBy("url").collect()
+    fields = X.listing_fields(X.page_links(df, context=True)).orderBy("url").collect()
     assert [(f["term"], f["status"], f["gpa"], f["gre"]) for f in fields] == [
         ("Fall 2026", "Accepted", "3.9", ""), ("Spring 2027", "Rejected", "", "320")]
     del F

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import duck, norm, rows_of, sf_dir
+from table_helpers import duck, norm, rows_of, sf_dir
 from gradsift.plans import questions as Q
 
 CASES = [

@@ -1,7 +1,7 @@
 import pytest
 
 import pyref
-from conftest import duck, rows_of, sf_dir
+from table_helpers import duck, rows_of, sf_dir
 from gradsift.plans import record_jobs as J
 
 DATA = ["0.01", "odd"]
@@ -81,3 +81,22 @@ def test_document_shapes(spark):
         counts[p] = counts.get(p, 0) + 1
     assert counts == {"a": 2, "b": 2, "c": 2, "d": 1}
     assert sorted(p for p, _ in rows_of(rej)) == ["e", "f", "g", "h", "i"]
+
+
+def test_text_after_a_closed_value_is_rejected(spark):
+    from gradsift.sources import json_records as R
+    bodies = [('{"a": 1}] garbage\n{"a": 2}\n3',), ("[1, 2]",), ('{"a": 1}',), ("",)]
+    files = spark.createDataFrame([(str(i), *b) for i, b in enumerate(bodies)], "file_path string, body string")
+    records, rejects = R.read_json_auto(files)
+    assert sorted((r.file_path, r.record["a"]) for r in records.collect()) == [("0", "2"), ("2", "1")]
+    assert sorted((r.file_path, r.line_no or 0) for r in rejects.collect()) == [
+        ("0", 1), ("0", 3), ("1", 0), ("3", 0)]
+    records, rejects = R.read_json_documents(files)
+    assert [r.file_path for r in records.collect()] == ["2"]
+    assert sorted(r.file_path for r in rejects.collect()) == ["0", "1", "3"]
+
+
+def test_a_huge_score_does_not_stop_the_mean(spark):
+    from gradsift.functions.numeric import mean2
+    df = spark.createDataFrame([(3.0,), (4.0,), (1e20,), (None,)], "x double")
+    assert df.agg(mean2(df.x)).head()[0] == 3.5
