@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         & (F.col("one.bucket") == _first_shared("one.bands", "two.bands")))
                  .select(F.col("one.id").alias("u"), F.col("two.id").alias("v")).distinct())
         more = cut_lineage(_links(pairs, sets))
-        tried, step = tried + step, step * 2
+        tried, step = tried + step, step * 4
         if not more.isEmpty():
             links = cut_lineage(links.unionByName(more))
             labels = cut_lineage(component_labels(ids, links, "id", "label"))
