@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradsift.llm.rows import bind
+from gradsift.session import cut_lineage
 
 CANDIDATE = "[A-Za-z0-9_+/=-]{20,}"
 SPACES = "[ \\t-\\r]+"
@@ -61,8 +62,9 @@ def train(labelled: DataFrame, dictionary: Sequence[str]) -> PipelineModel:
                       numFeatures=1 << NEIGHBOUR_BITS),
         VectorAssembler(inputCols=[*NUMBERS, "neighbours"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="0.3")]
-    return Pipeline(stages=stages).fit(
-        describe(labelled, dictionary).withColumn("label", F.col("label").cast("double")))
+    # Written once: every stage and every level of the trees reads it.
+    rows = describe(labelled, dictionary).withColumn("label", F.col("label").cast("double"))
+    return Pipeline(stages=stages).fit(cut_lineage(rows))
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: Sequence[str],
