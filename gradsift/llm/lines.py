@@ -8,8 +8,8 @@ positions of the shared token then rule out most pairs before whole sets are com
 Rarity comes from a table of fixed size that counts tokens by the leading bits of their hash.
 Any order of the tokens gives exact results; a good one only makes fewer lines meet. Equal
 lines are merged first. Lines that share a token are compared with the earliest ones among
-them, a few at a time, and only while no match was found, so that a large group of similar
-lines takes one comparison per line.
+them, first with one and then with ever more at a time, and only while no match was found, so
+that a large group of similar lines takes one comparison per line and few rounds.
 """
 
 from __future__ import annotations
@@ -142,7 +142,7 @@ def later_matches(postings: DataFrame, sets: DataFrame) -> DataFrame:
                  .select(F.col("later").alias("set")).distinct())
         found = cut_lineage(found)
         matched = matched.unionByName(found)
-        tried, step = tried + step, step * 2
+        tried, step = tried + step, step * 16
         # A class that found its match need not be compared as the later one again, but can
         # still be the earlier one of others: it stays while its rank lies ahead.
         rest = postings.join(found.withColumnRenamed("set", "_set"),
