@@ -17,19 +17,19 @@ from gradsift.session import cut_lineage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than u to the smallest node around u."""
+    """Connect every neighbour larger than u to the smallest node around u. Edges may repeat."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
                                                            F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (both.where(F.col("v") > F.col("u")).join(mins, "u")
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and every neighbour not larger than u to the smallest of them."""
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (down.join(mins, "u").where(F.col("v") != F.col("m"))
+    """Connect u and every neighbour smaller than u to the smallest of them, for edges whose u is
+    the larger node."""
+    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = (edges.join(mins, "u").where(F.col("v") != F.col("m"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return moved.unionByName(mins.select("u", F.col("m").alias("v"))).distinct()
 
@@ -56,7 +56,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame, node_col: str = "name",
     current = cut_lineage(_canonical(edges))
     seen = _fingerprint(current)
     while seen[0]:
-        current = cut_lineage(_canonical(_small_star(_canonical(_large_star(current)))))
+        current = cut_lineage(_small_star(_large_star(current)))
         before, seen = seen, _fingerprint(current)
         if seen == before:
             break
