@@ -9,8 +9,10 @@ after a few rounds for a long text (Ertl, "SuperMinHash", 2017).
 Texts with equal shingle sets are merged first. Different sets that agree on a band of slots
 meet in a bucket. There, members are compared with a few pivots at a time, and only while they
 belong to different groups, so that a bucket of near copies takes few comparisons per member.
-Shingles that no other text of the open buckets has bound the similarity from above, which
-settles most of the pairs that remain. No link between different groups is missed.
+Each text also has a sketch of fixed size: one bit per slot, flipped by every shingle that falls
+on it. Two sets differ in at least as many shingles as their sketches do in bits, which rules out
+most of the pairs that remain before whole sets are read. No link between different groups is
+missed.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from gradsift.sources.tables import read_table
 BANDS = 32
 BAND_ROWS = 5
 SIMILARITY_PERCENT = 80
+#: Words of 64 bits in a sketch; a power of two.
+SKETCH = 16
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,8 +59,16 @@ def signatures(part: np.ndarray, value: np.ndarray, n_parts: int, slots: int) ->
     return best
 
 
+def sketches(part: np.ndarray, value: np.ndarray, n_parts: int) -> np.ndarray:
+    """Per part, the parity of the number of its hashes on each of the sketch's bits."""
+    out = np.zeros(n_parts * SKETCH, np.uint64)
+    slot = (value >> np.uint64(32)) % np.uint64(SKETCH)
+    np.bitwise_xor.at(out, part * SKETCH + slot.astype(np.int64), np.uint64(1) << (value >> np.uint64(58)))
+    return out
+
+
 def _describe(words_per_shingle: int):
-    """Per text: set size, two independent hashes of the set, and one hash per band."""
+    """Per text: set size, two independent hashes of the set, one hash per band and a sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
@@ -76,8 +88,10 @@ def _describe(words_per_shingle: int):
                     pa.array(total(mix(value)).view(np.int64)),
                     pa.array(total(mix(value + _GOLDEN)).view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32),
-                                             pa.array(band.view(np.int64)))],
-                    ["id", "n_shingles", "set_a", "set_b", "bands"])
+                                             pa.array(band.view(np.int64))),
+                    pa.ListArray.from_arrays(np.arange(0, n * SKETCH + 1, SKETCH, dtype=np.int32),
+                                             pa.array(sketches(part, value, n).view(np.int64)))],
+                    ["id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
     return describe
 
 
@@ -112,19 +126,11 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                       ).select("u", "v")
 
 
-def _shareable(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``id`` and ``common``, how many of its shingles any other of the placed texts has."""
-    held = sets.join(placed.select("id").distinct(), "id").select("id", F.explode("shingles").alias("x"))
-    counts = held.groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-    alone = counts.where("n = 1").groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
-    return (sets.select("id", F.size("shingles").alias("size")).join(alone, "id", "left")
-                .select("id", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")))
-
-
 def _reachable(one: str, two: str) -> Column:
-    """Whether two texts can be similar, as they share no shingle that only one of them has."""
-    most = F.least(f"{one}.common", f"{two}.common")
-    return 100 * most >= SIMILARITY_PERCENT * (F.col(f"{one}.n") + F.col(f"{two}.n") - most)
+    """Whether two texts can be similar, going by the bits in which their sketches differ."""
+    differing = sum(F.bit_count(F.col(f"{one}.s{i}").bitwiseXOR(F.col(f"{two}.s{i}"))) for i in range(SKETCH))
+    return ((100 - SIMILARITY_PERCENT) * (F.col(f"{one}.n") + F.col(f"{two}.n"))
+            >= (100 + SIMILARITY_PERCENT) * differing)
 
 
 def _first_shared(one: str, two: str) -> Column:
@@ -146,17 +152,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = cut_lineage(narrow.mapInArrow(
         _describe(words_per_shingle),
-        "id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+        "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     classes = cut_lineage(described.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*same)
-                          .agg(F.min("id").alias("u"), F.min_by("bands", "id").alias("bands")))
+                          .agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+                          .select(*same, F.col("first.id").alias("u"), "first.bands", "first.sketch"))
 
     members = classes.select(F.explode("bands").alias("bucket"), F.col("u").alias("id"),
                              F.col("n_shingles").alias("n"), "set_a")
     pivots = (members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("pivot"),
                                             F.count(F.lit(1)).alias("size"))
               .where("size > 1"))
-    members = cut_lineage(members.join(cut_lineage(pivots), "bucket"))
+    members = cut_lineage(members.join(cut_lineage(pivots), "bucket").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
     ids = members.select("id").distinct()
     sets = narrow.mapInArrow(_sets(words_per_shingle, bitmap_of(members, "set_a")),
                              "id long, shingles array<long>")
@@ -166,27 +174,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .select(F.col("pivot.id").alias("u"), F.col("id").alias("v")).distinct())
     links = cut_lineage(_links(pairs, sets))
     labels = cut_lineage(component_labels(ids, links, "id", "label"))
-    tried, step = 1, 1
+    details = classes.select(F.col("u").alias("id"), "bands",
+                             *[F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)])
+    tried, step = 1, 4
     while True:
-        placed = members.join(labels, "id")
+        placed = members.select("bucket", "id", "n", "rank").join(labels, "id")
         undecided = (placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"),
-                                                  F.count(F.lit(1)).alias("n_members"))
-                     .where((F.col("a") != F.col("b")) & (F.col("n_members") > tried + 1)))
-        placed = cut_lineage(placed.join(undecided.select("bucket"), "bucket")
-                             .select("bucket", "id", "n", "label"))
+                                                  F.max("rank").alias("last"))
+                     .where((F.col("a") != F.col("b")) & (F.col("last") > tried + 1)))
+        placed = cut_lineage(placed.join(undecided.select("bucket"), "bucket").join(details, "id"))
         if placed.isEmpty():
             break
-        bands = classes.select(F.col("u").alias("id"), "bands")
-        ranked = cut_lineage(placed.join(_shareable(placed, sets).join(bands, "id"), "id").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
-        one = ranked.where((F.col("rank") > tried) & (F.col("rank") <= tried + step)).alias("one")
-        pairs = (one.join(ranked.alias("two"), "bucket")
+        one = placed.where((F.col("rank") > tried) & (F.col("rank") <= tried + step)).alias("one")
+        pairs = (one.join(placed.alias("two"), "bucket")
                  .where((F.col("one.rank") < F.col("two.rank"))
                         & (F.col("one.label") != F.col("two.label")) & _reachable("one", "two")
                         & (F.col("one.bucket") == _first_shared("one.bands", "two.bands")))
                  .select(F.col("one.id").alias("u"), F.col("two.id").alias("v")).distinct())
         more = cut_lineage(_links(pairs, sets))
-        tried, step = tried + step, step * 4
+        tried, step = tried + step, step * 8
         if not more.isEmpty():
             links = cut_lineage(links.unionByName(more))
             labels = cut_lineage(component_labels(ids, links, "id", "label"))
@@ -194,7 +200,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     merged = cut_lineage(classes.join(labels, classes["u"] == labels["id"], "left").select(
         *same, F.coalesce("label", "u").alias("component_id")))
     component = F.coalesce("component_id", "id")
-    return described.drop("bands").join(merged, same, "left").select(
+    return described.drop("bands", "sketch").join(merged, same, "left").select(
         F.col("id").alias(key), "n_shingles",
         F.when(F.col("id").isNotNull(), component).alias("component_id"),
         (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))
