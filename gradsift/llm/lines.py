@@ -1,15 +1,16 @@
 """Remove lines that repeat an earlier line of any document, exactly or nearly.
 
-Two lines match when the sets of their tokens, runs of five words, have a Jaccard similarity
-of 0.8 or more. The search is an exact set-similarity join. Tokens are ordered by rarity, and
-similar lines must share one of their first few, rarest tokens; the sizes of the sets and the
-positions of the shared token then rule out most pairs before whole sets are compared.
-
-Rarity comes from a table of fixed size that counts tokens by the leading bits of their hash.
-Any order of the tokens gives exact results; a good one only makes fewer lines meet. Equal
-lines are merged first. Lines that share a token are compared with the earliest ones among
-them, first with one and then with ever more at a time, and only while no match was found, so
-that a large group of similar lines takes one comparison per line and few rounds.
+Two lines match when the sets of their words have a Jaccard similarity of 0.8 or more. The
+search is an exact set-similarity join. Words are ordered by rarity, and similar lines must
+share one of their first few, rarest words. Lines that share one are compared by sketches first:
+128 parities of their words, of which at most as many differ as words do. Only pairs that the
+sketches cannot rule out are compared by their whole sets.
+
+Rarity comes from a table of fixed size that counts words by the leading bits of their hash.
+Any order of the words gives exact results; a good one only makes fewer lines meet. Equal
+lines are merged first. A line seeks a few possible matches for each of its words, and more of
+them only if none proves right, so that a large group of similar lines takes few comparisons
+per line.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradsift.llm.bitmaps import bitmap_of, may_hold
@@ -28,20 +29,24 @@ from gradsift.session import cut_lineage
 from gradsift.sources.tables import read_table
 
 SLOT_BITS = 16
-#: Words in a token. Lines with fewer words stay: they say too little to be copies.
-RUN = 5
 #: Similarity as a fraction, for exact arithmetic on whole numbers.
 NUMERATOR, DENOMINATOR = 4, 5
 
-CLASS = ("size", "set_a", "set_b")
+#: Possible matches that a line seeks for each word at first, and how many times more next.
+FIRST_SOUGHT, MORE = 4, 16
+#: Rows that are compared in one go, unless a single word has more.
+ROWS_AT_ONCE = 1 << 18
+
+#: What tells sets apart: size, a hash and the sketch.
+CLASS = ("size", "hash", "odd_a", "odd_b")
+CLASS_TYPES = "size int, hash long, odd_a long, odd_b long"
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
         for block in blocks(batch.column(0)):
-            runs = shingles(words_of(block.data, block.line_bounds()), RUN, short=False)[1]
-            slot = runs >> np.uint64(64 - SLOT_BITS)
+            slot = words_of(block.data, block.bounds).hash >> np.uint64(64 - SLOT_BITS)
             counts += np.bincount(slot.astype(np.int64), minlength=len(counts))
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
@@ -59,24 +64,27 @@ def rarity_ranks(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _line_sets(block: Block, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Lines with a token: number of the text, line, first token, size and two hashes of the
-    set; and the tokens of all of them, each line's rarest first."""
+    """Lines with a word: number of the text, line, first word, size, hash and sketch of the
+    set; and the words of all of them, each line's rarest first."""
     low = np.uint64(64 - SLOT_BITS)
     by_rarity = lambda x: (ranks[(x >> low).astype(np.int64)] << low) | (
         x & np.uint64((1 << (64 - SLOT_BITS)) - 1))
-    line, token = shingles(words_of(block.data, block.line_bounds()), RUN, False, by_rarity)
+    line, token = shingles(words_of(block.data, block.line_bounds()), 1, recode=by_rarity)
     first = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(first, append=len(line))
     feeds = np.r_[0, np.cumsum(block.data == 10)]
     text_first = np.arange(len(block)) + feeds[block.bounds[:-1]]
     text = np.searchsorted(text_first, line[first], "right") - 1
-    sums = [np.r_[np.uint64(0), np.cumsum(mix(token + np.uint64(k)), dtype=np.uint64)] for k in (0, 1)]
-    return (text, line[first] - text_first[text], first, size,
-            *(x[first + size] - x[first] for x in sums), token)
+    mixed = mix(token)
+    sums = np.r_[np.uint64(0), np.cumsum(mixed, dtype=np.uint64)]
+    bit = np.uint64(1) << (mixed & np.uint64(63))
+    half = (mixed >> np.uint64(6)) & np.uint64(1)
+    odd = [np.bitwise_xor.reduceat(bit * (half == k), first) if len(first) else bit for k in (0, 1)]
+    return text, line[first] - text_first[text], first, size, sums[first + size] - sums[first], *odd, token
 
 
 def _lists(token: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.ListArray:
-    """A list column: ``count`` tokens from ``first`` for every row."""
+    """A list column: ``count`` words from ``first`` for every row."""
     ends = np.r_[0, np.cumsum(count)]
     at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(token[at].view(np.int64)))
@@ -86,13 +94,13 @@ def _describe(ranks: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
-                text, line, first, size, a, b, token = _line_sets(block, ranks)
+                text, line, first, size, *marks, token = _line_sets(block, ranks)
                 row = pa.array(block.first + text)
                 prefix = size - -(-size * NUMERATOR // DENOMINATOR) + 1
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(row), batch.column(1).take(row),
                     pa.array(line.astype(np.int32)), pa.array(size.astype(np.int32)),
-                    pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
+                    *(pa.array(x.view(np.int64)) for x in marks),
                     _lists(token, first, prefix)], ["id", "mark", "line", *CLASS, "prefix"])
     return describe
 
@@ -102,55 +110,100 @@ def _fetch(ranks: np.ndarray, wanted: np.ndarray):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
-                _, _, first, size, a, b, token = _line_sets(block, ranks)
-                keep = may_hold(wanted, a)
+                _, _, first, size, *marks, token = _line_sets(block, ranks)
+                keep = may_hold(wanted, marks[0])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(size[keep].astype(np.int32)), pa.array(a[keep].view(np.int64)),
-                    pa.array(b[keep].view(np.int64)), _lists(token, first[keep], size[keep])],
+                    pa.array(size[keep].astype(np.int32)),
+                    *(pa.array(x[keep].view(np.int64)) for x in marks),
+                    _lists(token, first[keep], size[keep])],
                     [*CLASS, "words"])
     return fetch
 
 
-def _possible(one: str, two: str) -> Column:
-    """Length and positional filter: the most words that both sets can still share."""
-    size = lambda x: F.col(f"{x}.size")
-    after = lambda x: size(x) - F.col(f"{x}.place")
-    most = F.least(after(one), after(two)) + F.least(f"{one}.place", f"{two}.place")
-    return ((DENOMINATOR * F.least(size(one), size(two)) >= NUMERATOR * F.greatest(size(one), size(two)))
-            & ((NUMERATOR + DENOMINATOR) * most >= NUMERATOR * (size(one) + size(two))))
-
-
-def later_matches(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Classes that match an earlier class. ``postings`` holds, for each shared prefix word,
-    the ``rank`` of each class in order of first occurrence."""
-    spark = postings.sparkSession
-    key = lambda x: F.struct(*[F.col(f"{x}.{c}") for c in CLASS])
-    whole = sets.select(F.struct(*CLASS).alias("set"), "words")
-    matched = spark.createDataFrame([], whole.select("set").schema)
-    tried, step = 0, 1
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, which are in order of ``word``, in large tables that never part a word."""
+    held, rows, enough = [], 0, ROWS_AT_ONCE
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.concat_tables(held).combine_chunks()
+            word = table["word"].to_numpy()
+            last = int(np.searchsorted(word, word[-1]))
+            if last:
+                yield table.slice(0, last)
+            held, rows = [table.slice(last)], len(table) - last
+            enough = max(ROWS_AT_ONCE, 2 * rows)
+    if rows:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def _possible_matches(sought: int):
+    """For each row that seeks, the nearest ``sought`` earlier rows of its word that the sketches
+    allow; ``more`` tells that the search ended with earlier rows left."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_words(batches):
+            word, size, odd_a, odd_b = (table[c].to_numpy() for c in ("word", "size", "odd_a", "odd_b"))
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            place = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
+            left = np.full(len(word), sought)
+            row = np.flatnonzero((place > 0) & table["seeks"].to_numpy())
+            back, found = 1, []
+            while len(row):
+                other = row - back
+                both = size[row] + size[other]
+                shared = -(-both * NUMERATOR // (NUMERATOR + DENOMINATOR))
+                differ = np.maximum(abs(size[row] - size[other]), sum(
+                    np.bitwise_count((x[row] ^ x[other]).view(np.uint64)).astype(np.int32)
+                    for x in (odd_a, odd_b)))
+                hit = row[differ <= both - 2 * shared]
+                left[hit] -= 1
+                found.append((hit, hit - back, (left[hit] == 0) & (place[hit] > back)))
+                back += 1
+                row = row[(place[row] >= back) & (left[row] > 0)]
+            if found:
+                later, earlier, more = (np.concatenate(x) for x in zip(*found, strict=True))
+                sets = pa.StructArray.from_arrays([table[c].combine_chunks() for c in CLASS], CLASS)
+                yield pa.RecordBatch.from_arrays(
+                    [sets.take(pa.array(earlier)), sets.take(pa.array(later)), pa.array(more)],
+                    ["earlier", "later", "more"])
+    return find
+
+
+def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Sets that match the set of an earlier line, as a struct ``set``. ``classes`` holds every
+    set once, with its ``first`` place and ``prefix``."""
+    this = F.struct(*CLASS)
+    postings = classes.select(*CLASS, "first.place.*", F.explode("first.prefix").alias("word"))
+    seeking, matched, sought = postings.withColumn("seeks", F.lit(True)), None, FIRST_SOUGHT
     while True:
-        one = postings.where((F.col("rank") > tried) & (F.col("rank") <= tried + step)).alias("one")
-        pairs = (one.join(postings.alias("two"), "word")
-                 .where((F.col("one.rank") < F.col("two.rank")) & ~F.col("two.settled")
-                        & _possible("one", "two"))
-                 .select(key("one").alias("earlier"), key("two").alias("later")).distinct())
+        in_order = seeking.repartition("word").sortWithinPartitions("word", "id", "mark", "line")
+        pairs = cut_lineage(
+            in_order.select("word", *CLASS, "seeks").mapInArrow(
+                _possible_matches(sought),
+                f"earlier struct<{CLASS_TYPES}>, later struct<{CLASS_TYPES}>, more boolean")
+            .groupBy("earlier", "later").agg(F.max("more").alias("more")))
+        ends = pairs.select(F.explode(F.array("earlier", "later")).alias("set"))
+        whole = cut_lineage(texts.mapInArrow(
+            _fetch(ranks, bitmap_of(ends.select("set.hash"), "hash")), f"{CLASS_TYPES}, words array<long>")
+            .dropDuplicates(list(CLASS)).select(this.alias("set"), "words"))
         shared = F.size(F.array_intersect("w1", "w2"))
         union = F.size("w1") + F.size("w2") - shared
-        found = (pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
-                 .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
-                 .where(DENOMINATOR * shared >= NUMERATOR * union)
-                 .select(F.col("later").alias("set")).distinct())
-        found = cut_lineage(found)
-        matched = matched.unionByName(found)
-        tried, step = tried + step, step * 16
-        # A class that found its match need not be compared as the later one again, but can
-        # still be the earlier one of others: it stays while its rank lies ahead.
-        rest = postings.join(found.withColumnRenamed("set", "_set"),
-                             F.struct(*CLASS) == F.col("_set"), "left")
-        postings = cut_lineage(rest.withColumn("settled", F.col("settled") | F.col("_set").isNotNull())
-                               .drop("_set"))
-        if postings.where((F.col("rank") > tried + 1) & ~F.col("settled")).isEmpty():
+        found = cut_lineage(
+            pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
+            .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
+            .where(DENOMINATOR * shared >= NUMERATOR * union)
+            .select(F.col("later").alias("set")).distinct())
+        matched = found if matched is None else matched.unionByName(found)
+        # Lines whose search ended early and without a match look further back.
+        again = cut_lineage(pairs.where("more").select(F.col("later").alias("set")).distinct()
+                            .join(found, "set", "left_anti").withColumn("seeks", F.lit(True)))
+        if again.isEmpty():
             return matched
+        sought *= MORE
+        words = postings.join(again, this == again["set"], "left_semi").select("word").distinct()
+        seeking = (postings.join(words, "word", "left_semi").join(again, this == again["set"], "left")
+                   .drop("set").withColumn("seeks", F.col("seeks").isNotNull()))
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -159,23 +212,12 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
                          F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     ranks = rarity_ranks(narrow, "text")
     described = narrow.mapInArrow(
-        _describe(ranks), "id long, mark long, line int, size int, set_a long, set_b long, "
-                          "prefix array<long>")
+        _describe(ranks), f"id long, mark long, line int, {CLASS_TYPES}, prefix array<long>")
     place = F.struct("id", "mark", "line")
     classes = cut_lineage(described.groupBy(*CLASS).agg(
         F.min(F.struct(place.alias("place"), "prefix")).alias("first"), F.count(F.lit(1)).alias("n")))
-    entries = classes.select(*CLASS, F.col("first.place").alias("at"),
-                             F.posexplode("first.prefix").alias("place", "word"))
-    by_word = Window.partitionBy("word").orderBy("at")
-    postings = cut_lineage(
-        entries.withColumns({"rank": F.row_number().over(by_word),
-                             "more": F.lead(F.lit(True)).over(by_word)})
-        .where((F.col("rank") > 1) | F.col("more")).drop("more", "at")
-        .withColumn("settled", F.lit(False)))
-    sets = cut_lineage(narrow.select("text").mapInArrow(
-        _fetch(ranks, bitmap_of(postings, "set_a")),
-        "size int, set_a long, set_b long, words array<long>").dropDuplicates(list(CLASS)))
-    matched = later_matches(postings, sets).select("set.*").withColumn("match", F.lit(True))
+    matched = later_matches(classes, narrow.select("text"), ranks).select(
+        "set.*").withColumn("match", F.lit(True))
     gone = (classes.join(matched, list(CLASS), "left").where((F.col("n") > 1) | F.col("match"))
             .select(*CLASS, F.when(F.col("match").isNull(), F.col("first.place")).alias("stays")))
     lines = described.drop("prefix").join(cut_lineage(gone), list(CLASS)).where(
@@ -186,8 +228,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of ``text``; other columns unchanged.
 
-    Documents come in order of ``key`` (nulls first), lines in their order. Lines of fewer than
-    five words stay. Every row stays, even with no line left; a null text stays null.
+    Documents come in order of ``key`` (nulls first), lines in their order. Lines without a word
+    stay. Every row stays, even with no line left; a null text stays null.
     Rows equal in key and text count as one document and are cut alike.
     """
     return unpack(_cut(docs, key, text).withColumn(ROW, F.col(ROW).withField(text, F.col("kept_text"))))
