@@ -1,11 +1,11 @@
 """Find benchmark passages in documents, even where some of their words were replaced.
 
-A spaced seed is a mask over twelve words in a row that looks at eight of them, so a changed
-word at an ignored position does not hide a match. Seeds of every benchmark text and of every
-document position are hashed alike. A bitmap of fixed size, made from the benchmark's seeds,
-lets document seeds that cannot match pass no further; the rest are joined to the benchmark's.
-Around each joined pair the words are then compared, and a passage counts when enough of a
-window agrees.
+A spaced seed is a mask over some words in a row that looks at six of them, so a changed word
+at an ignored position does not hide a match. Wherever the replaced words of a passage stand, one
+of the masks fits. Seeds of every benchmark text and of every document position are hashed
+alike. A bitmap of fixed size, made from the benchmark's seeds, lets document seeds that cannot
+match pass no further; the rest are joined to the benchmark's. Around each joined pair the words
+are then compared, and a passage counts when enough of a window agrees.
 """
 
 from __future__ import annotations
@@ -22,39 +22,42 @@ from gradsift.llm.words import PUNCTUATION, blocks, mix, words_of
 from gradsift.session import cut_lineage
 from gradsift.sources.tables import read_table
 
-#: 1: the word counts, 0: it is ignored.
-MASKS = ("110101101101", "101101110011", "111001011011")
-SPAN = 12
+#: 1: the word counts, 0: it is ignored. Together they hit every passage of ``SHORTEST`` words or
+#: more in which enough words agree.
+MASKS = ("1111011", "110000010111", "1110001011", "1110111")
+#: Benchmark texts with fewer words match nothing.
+SHORTEST = 12
 #: A passage is a window of so many words (or a shorter benchmark text) ...
 WINDOW = 20
 #: ... of which this share agrees.
 AGREEMENT = 0.8
 
-_BEFORE = WINDOW - SPAN
+_BEFORE = WINDOW - min(map(len, MASKS))
 _AROUND = _BEFORE + WINDOW
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, pad: int
            ) -> Iterator[pa.RecordBatch]:
-    """Per seed: key, seed, position, words around it and the number of words that must agree.
-    With a bitmap, only seeds whose bit is set."""
+    """Per seed: key, seed, its first and last word, words around it and the number of words that
+    must agree. Without a bitmap, the seeds of benchmark texts; with one, those of documents whose
+    bit is set."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             words = words_of(block.data, block.bounds, separators=PUNCTUATION)
-            if len(words.part) < SPAN:
-                continue
-            whole = np.flatnonzero(words.part[:1 - SPAN] == words.part[SPAN - 1:])
+            count = np.bincount(words.part, minlength=len(block))
+            first = np.cumsum(count) - count
+            last = (first + count)[words.part]
+            enough = count[words.part] >= (SHORTEST if bitmap is None else 0)
             found = []
             for number, mask in enumerate(MASKS):
+                whole = np.flatnonzero(enough & (np.arange(len(last)) + len(mask) <= last))
                 seed = np.full(len(whole), number, np.uint64)
                 for place in np.flatnonzero(np.array(list(mask)) == "1"):
                     seed = seed * np.uint64(0x9E3779B97F4A7C15) + words.hash[whole + place]
                 seed = mix(seed)
                 keep = slice(None) if bitmap is None else may_hold(bitmap, seed)
-                found.append((seed[keep], whole[keep]))
-            seed, at = (np.concatenate(x) for x in zip(*found, strict=True))
-            count = np.bincount(words.part, minlength=len(block))
-            first = np.cumsum(count) - count
+                found.append((seed[keep], whole[keep], whole[keep] + len(mask) - 1))
+            seed, at, end = (np.concatenate(x) for x in zip(*found, strict=True))
             part = words.part[at]
             near = at[:, None] + np.arange(-_BEFORE, WINDOW)
             inside = (near >= first[part][:, None]) & (near < (first + count)[part][:, None])
@@ -62,17 +65,17 @@ def _seeds(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, pad: in
             need = np.ceil(AGREEMENT * np.minimum(WINDOW, count[part])).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(block.first + part)), pa.array(seed.view(np.int64)),
-                pa.array((at - first[part]).astype(np.int32)),
+                pa.array((at - first[part]).astype(np.int32)), pa.array((end - first[part]).astype(np.int32)),
                 pa.FixedSizeListArray.from_arrays(around.view(np.int64).ravel(), _AROUND)
                   .cast(pa.list_(pa.int64())), pa.array(need)],
-                ["key", "seed", "position", "around", "need"])
+                ["key", "seed", "position", "last", "around", "need"])
 
 
 def seeds(df: DataFrame, key: str, text: str, bitmap: np.ndarray | None, pad: int) -> DataFrame:
     keyed = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return keyed.mapInArrow(
         lambda batches: _seeds(batches, bitmap, pad), f"key {keyed.schema['key'].dataType.simpleString()}, "
-        "seed long, position int, around array<long>, need int")
+        "seed long, position int, last int, around array<long>, need int")
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +87,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.pad((left == right).cumsum(axis=1), ((0, 0), (1, 0)))
         agreeing = (sums[:, WINDOW:] - sums[:, :-WINDOW]).max(axis=1)
         passed = pa.array(agreeing >= batch.column("need").to_numpy())
-        yield (batch.select(["key", "item_key", "position"])
+        yield (batch.select(["key", "item_key", "position", "last"])
                     .append_column("agreeing", pa.array(agreeing.astype(np.int32))).filter(passed))
 
 
@@ -94,8 +97,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str, item_key: str
     ``first_word`` and ``last_word`` (positions of the matched seeds) and ``agreeing``, the
     most equal words in a window.
 
-    Words are runs of letters and digits, A-Z read as a-z. Null, empty and shorter texts than
-    twelve words match nothing. Repeated benchmark texts count once, under the smallest key;
+    Words are runs of letters and digits, A-Z read as a-z. Null and empty texts and
+    benchmark texts of fewer than twelve words match nothing. Repeated benchmark texts count once, under the smallest key;
     documents with equal keys count as one.
     """
     known = seeds(benchmark, item_key, text, None, pad=1)
@@ -103,12 +106,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str, item_key: str
                              .agg(F.min("key").alias("item_key")))
     candidates = seeds(docs, key, text, bitmap_of(known, "seed"), pad=0).drop("need")
     pairs = candidates.join(known, "seed")
-    found = pairs.select("key", "item_key", "position", "around", "item_around", "need")
+    found = pairs.select("key", "item_key", "position", "last", "around", "item_around", "need")
     kinds = {f.name: f.dataType.simpleString() for f in found.schema}
     verified = found.mapInArrow(
-        _verify, f"key {kinds['key']}, item_key {kinds['item_key']}, position int, agreeing int")
+        _verify, f"key {kinds['key']}, item_key {kinds['item_key']}, position int, last int, agreeing int")
     return verified.groupBy("key", "item_key").agg(
-        F.min("position").alias("first_word"), (F.max("position") + SPAN - 1).alias("last_word"),
+        F.min("position").alias("first_word"), F.max("last").alias("last_word"),
         F.max("agreeing").alias("agreeing"))
 
 
