@@ -28,16 +28,18 @@ NUMBERS = ("length", "digit_changes", "case_changes", "consonant_runs", "diction
 
 
 def candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per candidate: ``key``, ``word_no``, ``candidate``, the ``word`` it stands in and
-    its neighbours ``before``,
-    ``before_2`` and ``after`` in lower case. A word gives its first candidate."""
+    """One row per candidate: ``key``, ``word_no``, ``part_no`` (its number among the candidates of
+    the word), ``candidate``, the ``word`` it stands in and the word's neighbours ``before``,
+    ``before_2`` and ``after`` in lower case."""
     found = lambda words: F.filter(F.transform(words, lambda w, i: F.struct(
-        i.alias("word_no"), F.regexp_extract(w, CANDIDATE, 0).alias("candidate"), w.alias("word"),
+        i.alias("word_no"), F.regexp_extract_all(w, F.lit(f"({CANDIDATE})")).alias("all"), w.alias("word"),
         *[F.lower(F.coalesce(F.get(words, i + step), F.lit(""))).alias(name)
           for name, step in (("before", -1), ("before_2", -2), ("after", 1))])),
-        lambda x: x["candidate"] != "")
+        lambda x: F.size(x["all"]) > 0)
     holding = docs.where(F.rlike(text, F.lit(CANDIDATE)))  # a cheap scan; few texts hold any
-    return holding.select(key, F.explode(bind(F.split(text, SPACES), found)).alias("x")).select(key, "x.*")
+    words = holding.select(key, F.explode(bind(F.split(text, SPACES), found)).alias("x")).select(key, "x.*")
+    return words.select(key, "word_no", F.posexplode("all").alias("part_no", "candidate"),
+                        "word", "before", "before_2", "after")
 
 
 def describe(found: DataFrame, dictionary: Sequence[str]) -> DataFrame:
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: Sequence[str
     ordinary texts give no rows; repeated texts give theirs each."""
     scored = model.transform(describe(candidates(docs, key, text), dictionary))
     chance = vector_to_array("probability")[1]
-    return scored.select(key, "word_no", "candidate", "before_2", "before", chance.alias("p_secret"),
+    return scored.select(key, "word_no", "part_no", "candidate", "before_2", "before", chance.alias("p_secret"),
                          (chance >= 0.5).alias("is_secret"))
 
 

@@ -103,3 +103,12 @@ def test_forest_tells_secrets_from_other_long_strings(spark):
     test = frame(rows(range(100, 140)) + [(1, None), (2, ""), (3, "plain words only")])
     got = secrets.find_secrets(test, model, ["here", "this"]).collect()
     assert len(got) == 40 and all(r.is_secret == bool(r.doc_id % 2) for r in got)
+
+
+def test_a_word_gives_all_its_candidates(spark):
+    one, two = "0123456789abcdef" * 2, "fedcba9876543210" * 2  # made up for this test
+    docs = spark.createDataFrame([(1, f'see {{"id":"{one}","key":"{two}","again":"{one}"}} here')],
+                                 "doc_id long, text string")
+    got = secrets.candidates(docs, "doc_id", "text").collect()
+    assert sorted((r.word_no, r.part_no, r.candidate, r.before, r.after) for r in got) == [
+        (1, k, c, "see", "here") for k, c in enumerate((one, two, one))]
