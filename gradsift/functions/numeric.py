@@ -16,10 +16,12 @@ _DEC = "decimal(24,10)"
 def mean2(c: Column) -> Column:
     """Mean of a double column, skipping NULLs, rounded half-up to 2 decimals, as double.
 
-    The values are summed as decimals, so the result does not depend on summation order.
-    Values of 10^14 and more cannot be scores and are skipped like NULLs.
+    The values are summed as decimals, so the result does not depend on summation order. If one is
+    too large for that (10^14 and more), all are summed as doubles.
     """
-    return F.round(F.avg(c.try_cast(_DEC)), 2).cast("double")
+    exact = c.try_cast(_DEC)
+    return F.when(F.count(exact) == F.count(c), F.round(F.avg(exact), 2).cast("double")).otherwise(
+        F.round(F.avg(c), 2))
 
 
 def pct2(numer: Column, denom: Column) -> Column:
@@ -34,5 +36,6 @@ def pct2(numer: Column, denom: Column) -> Column:
 
 
 def fmt2(c: Column) -> Column:
-    """Text with exactly two decimals for a value already rounded to 2 places."""
-    return c.cast("decimal(38,2)").cast("string")
+    """Text with exactly two decimals for a value already rounded to 2 places; values of 10^36 and
+    more keep the form of a double."""
+    return F.coalesce(c.try_cast("decimal(38,2)").cast("string"), c.cast("string"))

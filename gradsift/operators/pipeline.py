@@ -1,70 +1,45 @@
-"""Multi-step loads: resumable batch enrichment and the incremental refresh."""
+"""Batch enrichment that can be stopped and resumed."""
 
 from __future__ import annotations
 
-import datetime as dt
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradsift.operators.incremental import with_ordinals
-from gradsift.session import cut_lineage, path_exists
+from gradsift.session import cut_lineage, new_work_dir
+from gradsift.sources.log import append_entry, entries
 
 
-def _finished_batches(spark: SparkSession, output: str) -> DataFrame | None:
-    if not path_exists(spark, f"{output}/_SUCCESS"):  # no run has finished yet
-        return None
-    return spark.read.parquet(output).select("batch_id").distinct()
+def enriched(spark: SparkSession, output: str) -> DataFrame | None:
+    """The results of all finished runs, with their ``batch_id``; None before the first."""
+    runs = [e["folder"] for e in entries(spark, output)]
+    return spark.read.parquet(*runs) if runs else None
 
 
 def enrich_resumable(spark: SparkSession, df: DataFrame, order: Sequence[str],
                      transform: Callable[[DataFrame], DataFrame], output: str,
                      batch_size: int = 10000, max_batches: int | None = None) -> int:
-    """Run ``transform`` over ``df`` in fixed-size batches in ``order`` and append the
-    results to ``output`` partitioned by ``batch_id``.
+    """Run ``transform`` over ``df`` in fixed-size batches in ``order``; ``enriched`` gives the results.
 
-    A run resumes after the last finished batch and handles at most ``max_batches``
-    batches; a finished job writes nothing. All batches of one run go out in one
-    parallel job, committed atomically. Returns the number of batches written.
+    A run resumes after the last finished batch and handles at most ``max_batches`` batches; a
+    finished job writes nothing. All batches of a run go out in one parallel job, to a folder of the
+    run's own. Only then does the log in ``output`` name that folder, so a run that breaks off, even
+    while it commits, counts for nothing and is done again. Returns the number of batches written.
     """
     numbered = cut_lineage(with_ordinals(df, order, "_ord").withColumn(
         "batch_id", F.floor(F.col("_ord") / F.lit(batch_size)).cast("long")))
     if numbered.isEmpty():
         raise ValueError("nothing to enrich: the input is empty")
-    done = _finished_batches(spark, output)
-    last = -1
-    if done is not None:
-        last_row = done.agg(F.max("batch_id")).first()[0]
-        last = -1 if last_row is None else int(last_row)
+    last = max((e["last_batch"] for e in entries(spark, output)), default=-1)
     todo = numbered.where(F.col("batch_id") > last)
     if max_batches is not None:
         todo = todo.where(F.col("batch_id") <= last + max_batches)
-    if todo.isEmpty():
+    end = todo.agg(F.max("batch_id")).head()[0]
+    if end is None:
         return 0
-    result = transform(todo.drop("_ord"))
-    result.repartition("batch_id").write.mode("append").partitionBy("batch_id").parquet(output)
-    return todo.select("batch_id").distinct().count()
-
-
-def read_state(spark: SparkSession, path: str, key: str, default: dt.date | None
-               ) -> dt.date | None:
-    """The latest saved value of ``key`` in a state folder, else ``default``.
-
-    The folder is an append-only log of one-row JSON versions written through Spark, so
-    it lives on the shared file system and a failed write leaves earlier versions whole.
-    """
-    if not path_exists(spark, path):
-        return default
-    log = spark.read.schema(f"version long, {key} date").json(path)
-    row = log.agg(F.max_by(F.col(key), F.col("version")).alias("v"),
-                  F.count(F.lit(1)).alias("n")).first()
-    return row["v"] if row["n"] and row["v"] is not None else default
-
-
-def write_state(spark: SparkSession, path: str, key: str, value: dt.date | None) -> None:
-    """Append a new version of ``key``; readers take the highest version."""
-    version = time.time_ns()
-    (spark.createDataFrame([(version, value)], f"version long, {key} date")
-          .coalesce(1).write.mode("append").json(path))
+    folder = new_work_dir(spark, "enriched")
+    transform(todo.drop("_ord")).write.mode("errorifexists").parquet(folder)
+    append_entry(spark, output, {"folder": folder, "last_batch": end})
+    return end - last

@@ -12,10 +12,7 @@ from gradsift.functions.dates import parse_added_date
 from gradsift.functions.text import clean_text, strip_cp1252
 from gradsift.operators import cleaning as C
 from gradsift.operators import names as N
-from gradsift.operators.incremental import high_water_mark as hwm
 from gradsift.operators.incremental import watermark_filter as wmf
-from gradsift.operators.pipeline import read_state, write_state
-from gradsift.session import cut_lineage, new_work_dir
 from gradsift.sources.dictionary import read_dictionary
 from gradsift.sources.tables import read_table, table_path
 
@@ -92,17 +89,6 @@ def watermark_filter(spark: SparkSession, data_dir: str,
     return wmf(df, "date_added", watermark)
 
 
-def high_water_mark(spark: SparkSession, data_dir: str,
-                    previous: dt.date | None = dt.date(2026, 9, 1)) -> DataFrame:
-    """Load the scraped batch, then save and return its mark: the latest readable date added."""
-    loaded = cut_lineage(_scraped(spark, data_dir))
-    mark = hwm(loaded.select(parse_added_date(F.col("date_added")).alias("d")), "d", previous)
-    state = new_work_dir(spark, "watermark")
-    write_state(spark, state, "min_added_on", mark.head()[0])
-    saved = read_state(spark, state, "min_added_on", previous)
-    return spark.createDataFrame([(saved,)], "watermark date")
-
-
 def dictionary_names(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for label, table in (("universities", "canon_universities"), ("programs", "canon_programs")):

@@ -144,22 +144,16 @@ def standardization_review(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.coalesce("in_dictionary", F.lit(False)).alias("in_dictionary")))
 
 
-class RuleBasedReplier:
-    """An offline stand-in for a language model: answers each chat with the JSON that
-    the rule-based split gives for the last user message. Useful when no model is
-    available, and as a deterministic model in tests."""
+class EchoModel:
+    """Stands in for a language model where none is at hand: it names the text it was asked about as
+    the program, and no university."""
 
     def __call__(self, messages: list) -> str:
-        import re
-        text = json.loads(messages[-1]["content"]).get("program") or ""
-        parts = [p.strip() for p in re.split(r",|\s+at\s+|\s+@\s+", text, flags=re.I)
-                 if p.strip()]
-        prog = ", ".join(parts[:-1]) if len(parts) > 1 else (parts[0] if parts else "")
-        univ = parts[-1] if len(parts) > 1 else ""
-        return json.dumps({"standardized_program": prog, "standardized_university": univ})
+        asked = json.loads(messages[-1]["content"])
+        return json.dumps({S.PROGRAM_FIELD: asked["program"], S.UNIVERSITY_FIELD: ""})
 
 
-def infer_batch(spark: SparkSession, data_dir: str, model_factory=RuleBasedReplier) -> DataFrame:
+def infer_batch(spark: SparkSession, data_dir: str, model_factory=EchoModel) -> DataFrame:
     """Model replies for each distinct record text of the scraped records."""
     texts = (_scraped(spark, data_dir)
              .select(compose_entity_text(F.col("program"), F.col("university")).alias("text"))

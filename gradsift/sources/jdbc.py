@@ -36,4 +36,4 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     out.write.jdbc(url, table, mode=mode, properties=props)
 
 
-__all__ = ["read_jdbc", "write_jdbc", "F"]
+__all__ = ["read_jdbc", "write_jdbc"]

@@ -2,6 +2,7 @@
 trips, and stop-and-restart runs over tables split into arriving files."""
 
 import collections
+import datetime as dt
 import json
 import os
 import tempfile
@@ -176,7 +177,7 @@ def test_resumable_standardization_equals_one_pass(spark):
 
 
 def test_resumable_enrichment_resumes(spark):
-    from gradsift.operators.pipeline import enrich_resumable
+    from gradsift.operators.pipeline import enrich_resumable, enriched
     out = os.path.join(tempfile.mkdtemp(prefix="gradsift-t-"), "out")
     df = spark.range(0, 1000).withColumnRenamed("id", "k")
     calls = []
@@ -188,7 +189,7 @@ def test_resumable_enrichment_resumes(spark):
     assert enrich_resumable(spark, df, ["k"], step, out, 100, 3) == 3
     assert enrich_resumable(spark, df, ["k"], step, out, 100, None) == 7
     assert enrich_resumable(spark, df, ["k"], step, out, 100, None) == 0
-    got = spark.read.parquet(out)
+    got = enriched(spark, out)
     assert sorted(r[0] for r in got.select("k").collect()) == list(range(1000))
     assert got.where(F.col("k") != F.floor(F.col("twice") / 2)).count() == 0
     assert {(r[0], r[1]) for r in got.groupBy("batch_id").agg(F.min("k")).collect()} == \
@@ -197,22 +198,52 @@ def test_resumable_enrichment_resumes(spark):
         enrich_resumable(spark, df.limit(0), ["k"], step, out + "2", 100)
 
 
+def test_enrichment_redoes_a_run_that_broke_off(spark, monkeypatch):
+    from gradsift.operators import pipeline
+    out = os.path.join(tempfile.mkdtemp(prefix="gradsift-t-"), "out")
+    df = spark.range(0, 50).withColumnRenamed("id", "k")
+    assert pipeline.enrich_resumable(spark, df, ["k"], lambda b: b, out, 10, 2) == 2
+
+    def broken(*args, **kwargs):
+        raise OSError("made-up failure after the rows were written")
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "append_entry", broken)
+        with pytest.raises(OSError):
+            pipeline.enrich_resumable(spark, df, ["k"], lambda b: b, out, 10, 1)
+    assert pipeline.enriched(spark, out).count() == 20
+    assert pipeline.enrich_resumable(spark, df, ["k"], lambda b: b, out, 10) == 3
+    assert sorted(r.k for r in pipeline.enriched(spark, out).collect()) == list(range(50))
+
+
 def test_incremental_pull_refresh_moves_the_mark(spark):
     work = os.path.join(tempfile.mkdtemp(prefix="gradsift-work-"), "w")
     got = PJ.incremental_pull_refresh(spark, SMALL, work)
     rows = got.collect()
-    stored = _stored(duck(SMALL))
+    kept = {r[0] for r in duck(SMALL).execute(
+        "SELECT url FROM applicants WHERE url IS NOT NULL AND date_added IS DISTINCT FROM ?",
+        [PJ.FIRST_PULL_MARK]).fetchall()}
     urls = [r["url"] for r in rows if r["url"] is not None]
-    assert len(urls) == len(set(urls)) and not set(urls) & stored
-    marks = {r["watermark"] for r in rows}
-    assert len(marks) <= 1
-    if rows:
-        assert min(marks) >= PJ.FIRST_PULL_MARK
-        assert all(r["date_added"] is None or r["date_added"] >= PJ.FIRST_PULL_MARK for r in rows)
-    # A second pull over the same pages inserts nothing new beyond the boundary day.
+    assert rows and len(urls) == len(set(urls)) and not set(urls) & kept
+    (mark,) = {r["watermark"] for r in rows}
+    assert mark == max(r["date_added"] for r in rows if r["date_added"]) > PJ.FIRST_PULL_MARK
+    assert all(r["date_added"] is None or r["date_added"] >= PJ.FIRST_PULL_MARK for r in rows)
+    assert L.open_table(spark, SMALL, work).current().watermark == mark
+    # A second pull over the same pages replaces the new boundary day and stores no url twice.
     again = PJ.incremental_pull_refresh(spark, SMALL, work).collect()
-    assert len({r["url"] for r in again if r["url"]}) == \
-        len([r for r in again if r["url"]])
+    assert sorted(r["url"] for r in again if r["url"]) == sorted(urls)
+    table = L.open_table(spark, SMALL, work).read()
+    assert table.where("url IS NOT NULL").groupBy("url").count().where("count > 1").isEmpty()
+    assert table.groupBy("p_id").count().where("count > 1").isEmpty()
+
+
+def test_the_next_pull_starts_from_the_saved_mark(spark):
+    work = os.path.join(tempfile.mkdtemp(prefix="gradsift-work-"), "w")
+    mark = PJ.high_water_mark(spark, SMALL, work=work).head()[0]
+    pulled = PJ.incremental_pull_refresh(spark, SMALL, work)
+    version = L.open_table(spark, SMALL, work).current()
+    assert mark.isoformat() in version.replaced  # the day on which the batch before ended
+    assert pulled.where(F.col("date_added") < F.lit(PJ.FIRST_PULL_MARK)).count() == \
+        L.open_table(spark, SMALL, work).loaded(2).where(F.col("date_added") < F.lit(PJ.FIRST_PULL_MARK)).count()
 
 
 def test_ordinals_are_gapless_over_many_partitions(spark):
@@ -230,19 +261,131 @@ def test_all_records_survive_export_and_standardization_at_a_larger_size(spark):
     assert L.export_record_documents(spark, sf_dir("0.1")).agg(F.sum("n_rows")).head()[0] == n
 
 
-def test_an_empty_batch_changes_nothing(spark):
+BATCH = "url string, date_added date, program string, n long"
+
+
+def _table(spark, rows):
+    """A table that took over the given (p_id, url, date_added) rows."""
     from gradsift.sources import applicants_table as AT
-    table = os.path.join(tempfile.mkdtemp(prefix="gradsift-t-"), "table")
-    rows = read_table(spark, SMALL, "applicants").where("date_added IS NOT NULL").limit(50)
-    AT.append_rows(rows, table)
-    day = AT.read_applicants(spark, table).agg(F.max("date_added")).head()[0]
-    batch = rows.withColumns({"file_path": F.lit("f"), "rec_pos": F.col("p_id")})
-    assert AT.load_batch(spark, batch.limit(0), table, day, L.ORDER).count() == 0
-    assert AT.read_applicants(spark, table).count() == 50
-    # The same batch again replaces the day and stores no url twice.
-    AT.load_batch(spark, batch, table, day, L.ORDER)
-    urls = [r[0] for r in AT.read_applicants(spark, table).where("url IS NOT NULL").select("url").collect()]
-    assert len(urls) == len(set(urls))
+    home = tempfile.mkdtemp(prefix="gradsift-t-")
+    df = spark.createDataFrame(rows, "p_id long, url string, date_added date")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in AT.APPLICANTS_SCHEMA if f.name not in df.columns}
+    df.withColumns(missing).select(AT.COLUMNS).write.parquet(f"{home}/given")
+    table = AT.ApplicantsTable(spark, f"{home}/table")
+    table.take_over(f"{home}/given", dt.date(2026, 1, 1))
+    return table
+
+
+def _batch(spark, rows):
+    names = ("program", "comments", "status", "term", "us_or_international", "degree", "llm_generated_program",
+             "llm_generated_university")
+    df = spark.createDataFrame(rows, BATCH)
+    return df.withColumns({c: F.lit(None).cast("string") for c in names if c not in df.columns}
+                          | {c: F.lit(None).cast("double") for c in P.DOUBLE_COLUMNS})
+
+
+def test_a_load_replaces_its_day_and_gives_new_ids(spark):
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    table = _table(spark, [(1, "a", first), (2, "b", last), (7, "c", last), (3, None, None)])
+    before = table.read().collect()
+    assert table.load(_batch(spark, []), ["n"], day=last).last_id == 7
+    assert table.read().collect() == before  # an empty batch changes nothing
+    # No row of the batch is of the day, which goes all the same; id 7 is not given again.
+    table.load(_batch(spark, [("a", first, "x", 1), ("c", first, "later", 3), ("c", first, "sooner", 2),
+                              (None, None, "y", 4), (None, None, "y", 4)]), ["n"], day=last, watermark=last)
+    rows = sorted((r.p_id, r.url, r.program) for r in table.read().collect())
+    assert rows == [(1, "a", None), (3, None, None), (8, "c", "sooner"), (9, None, "y"), (10, None, "y")]
+    # The day comes back with a later load, and goes again with the one after.
+    table.load(_batch(spark, [("b", last, "x", 1)]), ["n"])
+    assert table.read().where("url = 'b'").count() == 1
+    table.load(_batch(spark, [("d", first, "x", 1)]), ["n"], day=last)
+    assert sorted((r.p_id, r.url) for r in table.read().where("url IS NOT NULL").collect()) == [
+        (1, "a"), (8, "c"), (12, "d")]
+    assert table.current().watermark == last
+
+
+def test_a_load_that_breaks_off_leaves_the_table(spark, monkeypatch):
+    from gradsift.sources import applicants_table as AT
+    day = dt.date(2026, 1, 1)
+    table = _table(spark, [(1, "a", day), (2, "b", None)])
+    before, version = table.read().collect(), table.current()
+
+    def broken(*args, **kwargs):
+        raise OSError("made-up failure")
+    batch = _batch(spark, [("c", day, "x", 1)])
+    for step in ("insert_if_absent", "with_ordinals", "append_entry"):
+        with monkeypatch.context() as m:
+            m.setattr(AT, step, broken)
+            with pytest.raises(OSError):
+                table.load(batch, ["n"], day=day, watermark=dt.date(2026, 2, 2))
+        assert table.read().collect() == before and table.current() == version
+    with pytest.raises(OSError):
+        table.load(batch, ["n"], day=day, answers=broken)
+    assert table.read().collect() == before and table.read_answers() is None
+    table.load(batch, ["n"], day=day, answers=lambda rows: rows.groupBy().count())
+    assert sorted(r.url for r in table.read().collect()) == ["b", "c"]
+    assert table.read_answers().head()[0] == 2
+
+
+def test_refresh_applicants_table(spark):
+    root = tempfile.mkdtemp(prefix="gradsift-t-")
+    stored = [  # made-up rows: id, url, date
+        (1, "kept", dt.date(2026, 8, 1)), (2, "old day", dt.date(2026, 9, 1)), (3, "dropped", dt.date(2026, 9, 1))]
+    table = _table(spark, stored).read()
+    table.write.parquet(f"{root}/applicants.parquet")
+    for t in ("canon_programs", "canon_universities"):
+        read_table(spark, SMALL, t).write.parquet(f"{root}/{t}.parquet")
+    fields = [c for c in P.RAW_RECORD_FIELDS]
+    base = dict.fromkeys(fields, "")
+
+    def record(**values):
+        return tuple((base | values)[c] for c in fields)
+    records = [
+        record(url="kept", program="ignored"),
+        record(url="old day", program="physics", university="UBC", date_added="September 1, 2026", gpa="3.5",
+               us_or_international="U.S. citizen", degree="Doctorate", comments="NOT provided", status="Other "),
+        record(url="new", program="b"), record(url="new", program="a", gre="n/a"),
+        record(program="x"), record(program="x")]
+    spark.createDataFrame(records, fields).write.parquet(f"{root}/scraped_records.parquet")
+    work = f"{root}/work"
+    got = L.refresh_applicants_table(spark, root, work=work)
+    assert {(r.url, r.program, r.inserted) for r in got.collect()} == {
+        ("kept", None, False), ("old day", "physics", True), ("new", "a", True), (None, "x", True)}
+    assert got.count() == 5
+    row = got.where("url = 'old day'").head()
+    assert (row.comments, row.status, row.us_or_international, row.degree, row.gpa, row.date_added,
+            row.llm_generated_program, row.llm_generated_university) == (
+        None, "Other ", "American", "PhD", 3.5, dt.date(2026, 9, 1), "Physics", "University of British Columbia")
+    assert got.where("url = 'new'").head().llm_generated_university == "Unknown"
+    now = L.open_table(spark, root, work)
+    assert now.current().watermark == dt.date(2026, 9, 1)
+    assert now.read_answers().where("metric = 'applicant_count'").count() == 2
+
+
+def test_ingest_stores_the_same_record_in_any_batches_and_after_a_replay(spark):
+    """Which of two records with one url is stored depends neither on batches nor on a batch that
+    runs again."""
+    files = [("b.json", '[{"program": "Law", "url": "u", "date_added": "December 1, 2026"}]'),
+             ("a.json", '[{"program": "Art", "url": "u", "date_added": "October 1, 2026"}, '
+                        '{"program": "No url", "date_added": "October 1, 2026"}]')]
+    root = tempfile.mkdtemp(prefix="gradsift-stream-")
+    for t in ("applicants", "canon_programs", "canon_universities"):
+        read_table(spark, SMALL, t).write.parquet(os.path.join(root, f"{t}.parquet"))
+    for f in files:
+        (spark.createDataFrame([f], "file_path string, body string").coalesce(1)
+         .write.mode("append").parquet(os.path.join(root, "record_files.parquet")))
+    for size in (1, 200):
+        work = os.path.join(tempfile.mkdtemp(prefix="gradsift-work-"), "w")
+        got = PJ.streaming_record_ingest(spark, root, work, files_per_batch=size)
+        assert sorted(r.program for r in got.collect()) == ["Art", "No url"]
+        # The last micro-batch was done but its commit got lost: it runs again.
+        commits = os.path.join(work, "checkpoint", "commits")
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, name)):
+                os.remove(os.path.join(commits, name))
+        again = PJ.streaming_record_ingest(spark, root, work, files_per_batch=size)
+        assert sorted(r.program for r in again.collect()) == ["Art", "No url"]
 
 
 def test_ingest_does_not_depend_on_the_size_of_micro_batches(spark):
