@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradsift import profile as P
+from gradsift.functions.text import clean_text
+from gradsift.operators.cleaning import cast_lenient, recode
 from gradsift.operators.incremental import absent_keys
 from gradsift.sources.tables import read_table
 
@@ -31,6 +35,51 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+#: Compared fields of a load, in the order of the report.
+CHECKED_FIELDS = ("program", "comments", "date_added", "status", "term", "us_or_international", "gpa", "gre",
+                  "gre_v", "gre_aw", "degree")
+
+
+def compare_load(source: DataFrame, stored: DataFrame, fields: Sequence[str] = CHECKED_FIELDS) -> DataFrame:
+    """(url, n_records, outcome, differing) for every url of ``source``.
+
+    A field differs when the two sides have no value of it in common. Values are compared as sets: a
+    url that many rows have on both sides costs its different values, not its pairs of rows.
+    """
+    def values(df: DataFrame, side: int) -> DataFrame:
+        text = lambda c: clean_text((c + 0.0 if dict(df.dtypes)[name] == "double" else c).cast("string"))
+        entries = []
+        for place, name in enumerate(fields):
+            value = text(F.col(name))
+            given = F.when(F.lower(value) != P.MISSING_SENTINEL.lower(), value).otherwise(F.lit(""))
+            entries.append(F.struct(F.lit(place).alias("field"), given.alias("value"), F.lit(0).alias("n")))
+        # One more field, alike everywhere, tells that the url is there and counts its rows.
+        entries.append(F.struct(F.lit(len(fields)).alias("field"), F.lit("").alias("value"),
+                                F.lit(2 - side).alias("n")))
+        return df.select("url", F.explode(F.array(*entries)).alias("e"), F.lit(side).alias("side")).select(
+            "url", "e.*", "side")
+
+    known = stored.join(source.select("url").distinct(), "url", "left_semi")
+    both = (values(source, 1).unionByName(values(known, 2)).groupBy("url", "field", "value")
+            .agg(F.bit_or("side").alias("sides"), F.sum("n").alias("n")))
+    shared = F.bit_or(F.when(F.col("sides") == 3, F.expr("shiftleft(1, field)")).otherwise(F.lit(0)))
+    urls = both.groupBy("url").agg(F.sum("n").alias("n_records"), shared.alias("shared"))
+    bit = lambda place: F.col("shared").bitwiseAND(F.lit(1 << place)) != 0
+    stored_too = bit(len(fields))
+    differing = F.array_compact(F.array(*[F.when(stored_too & ~bit(i), F.lit(f)) for i, f in enumerate(fields)]))
+    return urls.select("url", "n_records", differing.alias("differing"), stored_too.alias("stored")).select(
+        "url", "n_records", F.when(~F.col("stored"), "missing").when(F.size("differing") > 0, "differs")
+        .otherwise("same").alias("outcome"), "differing")
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scraped url: whether it is stored, and which stored fields disagree with the source."""
+    source = cast_lenient(read_table(spark, data_dir, "scraped_records").select("url", *CHECKED_FIELDS)).withColumns({
+        "us_or_international": recode(F.col("us_or_international"), P.ORIGIN_RULES),
+        "degree": recode(F.col("degree"), P.DEGREE_RULES)})
+    return compare_load(source, read_table(spark, data_dir, "applicants").select("url", *CHECKED_FIELDS))
+
+
 DUPLICATE_URL_AUDIT_SQL = """
 SELECT url, count(*) AS n_rows,
        count(DISTINCT (url, program, university, comments, date_added, status, accepted_date,

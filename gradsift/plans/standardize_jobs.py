@@ -35,7 +35,7 @@ def fuzzy_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy_match(raw, canon, P.UNIVERSITY_CUTOFF, name_col="raw_value")
 
 
-def _canonical_universities(spark, data_dir):
+def canonical_universities(spark, data_dir):
     _, universities = _dicts(spark, data_dir)
     raw = _scraped(spark, data_dir).select(F.col("university").alias("raw_value"))
     return canonicalize(raw, universities, N.rewrite_university, P.UNIVERSITY_CUTOFF, "Unknown")
@@ -45,7 +45,7 @@ def canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     programs, _ = _dicts(spark, data_dir)
     raw_p = _scraped(spark, data_dir).select(F.col("program").alias("raw_value"))
     progs = canonicalize(raw_p, programs, N.rewrite_program, P.PROGRAM_CUTOFF, "")
-    univs = _canonical_universities(spark, data_dir)
+    univs = canonical_universities(spark, data_dir)
     cols = ["raw_value", "canonical", "method"]
     return (univs.select(F.lit("university").alias("kind"), *cols)
                  .unionByName(progs.select(F.lit("program").alias("kind"), *cols)))
@@ -58,7 +58,7 @@ def university_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_university_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    unmatched = (_canonical_universities(spark, data_dir).where(F.col("method") == "none")
+    unmatched = (canonical_universities(spark, data_dir).where(F.col("method") == "none")
                  .select("raw_value", "rewritten"))
     counts = (_scraped(spark, data_dir).groupBy(F.col("university").alias("raw_value"))
               .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradsift import profile as P
+from gradsift.operators import names as N
+from gradsift.operators.matching import nearest_name
 from gradsift.session import new_work_dir
+from gradsift.sources.dictionary import dictionary_from_df
+from gradsift.sources.json_records import read_json_auto
 from gradsift.sources.tables import read_table
 from gradsift.streaming import stateful as S
 
@@ -43,3 +48,31 @@ def streaming_result_counts(spark: SparkSession, data_dir: str, work: str | None
     counts = stream.groupBy("term", "status").agg(S.count_column())
     S.run_update_log(counts, f"{work}/counts", f"{work}/checkpoint")
     return S.latest_per_key(spark, f"{work}/counts", ["term", "status"], ["n_rows"])
+
+
+def streaming_outcomes_by_university(spark: SparkSession, data_dir: str, work: str | None = None,
+                                     files_per_batch: int | None = None) -> DataFrame:
+    """Live count of results per standardized university and decision, from arriving record files.
+
+    Two states follow each other in the stream: the first lets equal results (url, university and
+    status) through once, in whichever file they come again; the second counts. Results without url
+    go straight to the count. Both states lie in the checkpoint under ``work``, so a later run goes on
+    where the last one stopped, and neither batches nor the order of files matter.
+    """
+    work = work or new_work_dir(spark, "outcomes")
+    schema = read_table(spark, data_dir, "record_files").schema
+    records, _ = read_json_auto(S.table_stream(spark, data_dir, "record_files", schema, files_per_batch))
+    keys = dict(P.APPLICANT_ALIASES)
+    first = lambda name: F.coalesce(*[F.nullif(F.try_element_at("record", F.lit(k)), F.lit("")) for k in keys[name]])
+    found = N.split_entity_df(records.select(*[first(c).alias(c) for c in ("url", "program", "status")]),
+                              "program", "subject", "university")
+    names = dictionary_from_df(read_table(spark, data_dir, "canon_universities"))
+    written = N.rewrite_university(F.col("university"))
+    nearest = nearest_name([r.name for r in names.collect()], P.UNIVERSITY_CUTOFF)
+    results = found.withColumn("university", written).select(
+        "url", F.coalesce(nearest(F.col("university")), "university").alias("university"), "status")
+    with_url = results.where("url IS NOT NULL").dropDuplicates(["url", "university", "status"])
+    counts = (with_url.unionByName(results.where("url IS NULL")).groupBy("university", "status")
+              .agg(S.count_column("n_results")))
+    S.run_update_log(counts, f"{work}/counts", f"{work}/checkpoint")
+    return S.latest_per_key(spark, f"{work}/counts", ["university", "status"], ["n_results"])

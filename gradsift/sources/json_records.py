@@ -9,10 +9,11 @@ per-file work stays inside the file's own row, so record positions need no windo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradsift.functions.text import strip_ws
+from gradsift.session import cut_lineage
 
 _ARRAY = "array<variant>"
 _OBJECT = "map<string,variant>"
@@ -202,6 +203,36 @@ def read_json_auto(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, file_rejects.unionByName(line_rejects)
 
 
+def read_jsonl_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The records of JSON-lines files of any size, as maps in the column ``record``.
+
+    Only line feeds end a line, so Spark can split a file anywhere and read the pieces in parallel,
+    and no character inside a value divides a record. An array line gives each of its objects.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = lines.select(parse_single(F.col("value")).alias("_v"))
+    return parsed.select(F.explode(_line_records(F.col("_v"), F.lit(0).cast("long"))).alias("_r")).select("_r.record")
+
+
+def jsonl_archive_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, line_no, reason) for each line that is neither blank nor a JSON object or array.
+
+    No task sees a whole file, so lines are first numbered within their split. The number of lines
+    in each split then tells how many come before it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), "value", parse_single(F.col("value")).alias("_v"))
+    # Written once, so that counts and places come from the same division of the files.
+    placed = cut_lineage(lines.select("file_path", "split", "place",
+                                      _line_reject(F.col("value"), F.col("_v"), F.lit(0))["reason"].alias("reason")))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .select("file_path", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return placed.where("reason IS NOT NULL").join(splits, ["file_path", "split"]).select(
+        "file_path", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "reason")
+
+
 def read_record_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as rows (file_path, body), one row per file.
 

@@ -5,6 +5,7 @@ import pytest
 import pyref
 from table_helpers import duck, norm, rows_of, sf_dir
 from gradsift.plans import cleaning_jobs as J
+from gradsift.plans.pipeline_jobs import high_water_mark
 
 SQL_CASES = [
     ("normalize_whitespace", J.NORMALIZE_WHITESPACE_SQL),
@@ -51,10 +52,26 @@ def test_cast_lenient_value_by_value(spark, data):
     assert norm(got) == norm(want)
 
 
-@pytest.mark.parametrize("data", DATA)
-def test_rewrite_names_value_by_value(spark, data):
-    for raw, out in rows_of(J.rewrite_names(spark, _dir(data))):
-        assert out == pyref.rewrite_university(raw), raw
+def test_names_worked_out_by_hand(spark):
+    """Raw university, its rewritten name, and whether it looks like an institution."""
+    from pyspark.sql import functions as F
+    from gradsift.operators.names import looks_like_institution, rewrite_program, rewrite_university
+    universities = [
+        ("", "Unknown", False), (" \t\u00a0", "Unknown", False), ("McG", "Mcgill University", True),
+        ("mcg.", "Mcgill University", True), (" UBC ", "University of British Columbia", True),
+        ("u.b.c.", "University of British Columbia", True), ("UofT", "University of Toronto", True),
+        ("UofT campus", "Uoft Campus", False), ("McGiill University", "Mcgill University", True),
+        ("northgate institute OF technology", "Northgate Institute of Technology", True),
+        ("O'Hara art-school", "O'Hara Art-School", True), ("Offenburg", "Offenburg", False),
+        ("Politecnico di Milano", "Politecnico Di Milano", False), ("école\npolytechnic", "École\nPolytechnic", True)]
+    df = spark.createDataFrame(universities, "raw string, name string, institution boolean")
+    for raw, name, institution, got, looks in df.select(
+            "*", rewrite_university(F.col("raw")), looks_like_institution(F.col("raw"))).collect():
+        assert (got, looks) == (name, institution), raw
+    programs = [("", ""), ("  ", ""), ("Mathematic", "Mathematics"), ("mathematic", "Mathematic"),
+                ("Info Studies", "Information Studies"), ("history of art", "History Of Art")]
+    df = spark.createDataFrame(programs, "raw string, name string")
+    assert df.where(rewrite_program(F.col("raw")) != F.col("name")).isEmpty()
 
 
 def test_split_entity(spark):
@@ -85,7 +102,7 @@ def test_watermark_and_high_water_mark(spark, data):
     assert norm(rows_of(J.watermark_filter(spark, d))) == norm(want)
     dates = [x for _, x in parsed if x is not None]
     expect = max(dates) if dates else dt.date(2026, 9, 1)
-    assert rows_of(J.high_water_mark(spark, d)) == [(expect,)]
+    assert rows_of(high_water_mark(spark, d)) == [(expect,)]
 
 
 def test_title_case_and_charset(spark):

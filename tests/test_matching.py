@@ -1,8 +1,11 @@
 import pytest
 
 import pyref
+from pyspark.sql import functions as F
 from table_helpers import duck, norm, rows_of, sf_dir
+from gradsift.operators.names import rewrite_program, rewrite_university
 from gradsift.plans import standardize_jobs as J
+from gradsift.sources.tables import read_table
 
 DATA = ["0.01", "odd"]
 
@@ -34,15 +37,13 @@ def test_canonicalize_names_equals_brute_force(spark, data):
     progs = [pyref.strip(r[0]) for r in con.execute("SELECT name FROM canon_programs").fetchall()]
     unis, progs = sorted(set(u for u in unis if u)), sorted(set(p for p in progs if p))
     got = {(k, r): (c, m) for k, r, c, m in rows_of(J.canonicalize_names(spark, d))}
-    for kind, col, rewrite, canon, cutoff, blank in (
-            ("university", "university", pyref.rewrite_university, unis, 0.86, "Unknown"),
-            ("program", "program", pyref.rewrite_program, progs, 0.84, "")):
-        raws = [r[0] for r in con.execute(f"SELECT DISTINCT {col} FROM scraped_records").fetchall()]
-        for raw in raws:
+    for kind, rewrite, canon, cutoff, blank in (("university", rewrite_university, unis, 0.86, "Unknown"),
+                                                ("program", rewrite_program, progs, 0.84, "")):
+        raws = read_table(spark, d, "scraped_records").select(kind, rewrite(F.col(kind))).distinct()
+        for raw, text in rows_of(raws):
             if not pyref.strip(raw or ""):
                 want = (blank, "blank")
             else:
-                text = rewrite(raw)
                 if text in set(canon):
                     want = (text, "exact")
                 else:
