@@ -2,16 +2,17 @@
 
 Every document is measured once. Mergeable quantile sketches of each measure are built per
 language and source, merged to languages and to the whole table, and turned into limits: the
-upper quartile plus a multiple of the spread between quartiles. A group with few documents
-uses its language's limits, and a language with few documents those of the whole table. The
-limits are then joined to the documents.
+upper quartile plus a multiple of the spread between quartiles. The limits of a source are mixed
+with those of its language, and these with those of the whole table, by the number of documents, so
+few documents hardly set limits of their own. The limits are then joined to the documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradsift.llm.rows import bind, pack, unpack
@@ -35,7 +36,10 @@ MEASURES = {
     "repeat_share": ("n_repeat_words / n_words", 0.15),
 }
 SPREADS = 6.0
-MIN_GROUP = 200
+#: So many documents of a group weigh as much as the limits of the group above it.
+PARENT_WEIGHT = 200
+#: The ratio between the bounds of a sketch's bucket: quartiles are exact to two percent.
+BUCKET = 1.02
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -97,31 +101,47 @@ def base_failed() -> Column:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def _quartile(share: float) -> Column:
+    """The upper bound of the first bucket up to which ``share`` of a group's documents lie."""
+    bound = F.coalesce(F.pow(F.lit(BUCKET), F.col("bucket")), F.lit(0.0))
+    return F.min(F.when(F.col("so_far") >= share * F.col("n_all"), bound))
+
+
 def limits(measured: DataFrame, n_groups: int, spreads: float = SPREADS,
-           min_group: int = MIN_GROUP) -> DataFrame:
-    """One row per group with its upper limit ``max_<measure>`` for every measure."""
+           parent_weight: int = PARENT_WEIGHT) -> DataFrame:
+    """One row per group with its upper limit ``max_<measure>`` for every measure.
+
+    The sketch of a group counts its documents in buckets whose bounds are the same everywhere, so
+    sketches merge by adding up, and equal documents give equal limits however they are divided.
+    """
     keys = [f"g{i}" for i in range(n_groups)]
-    sketches = (measured.where(~base_failed()).groupBy(*keys)
-                .agg(*[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
-    sketches = cut_lineage(sketches)  # one row per group, read at every level
+    # Each bucket is a little wider than the one before; 0 has one of its own, which is NULL.
+    bucket = lambda m: F.when(F.col(m) > 0, F.ceil(F.log(m) / math.log(BUCKET)))
+    entries = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bucket(m).alias("bucket")) for m in MEASURES]))
+    sketches = cut_lineage(measured.where(~base_failed()).select(*keys, entries.alias("e")).select(*keys, "e.*")
+                           .groupBy(*keys, "measure", "bucket").agg(F.count(F.lit(1)).alias("n")))
 
     def fences(level: int) -> DataFrame:
-        merged = sketches.groupBy(*keys[:level]).agg(
-            *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-        quartile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
-        fence = lambda m, least: quartile(m, 0.75) + F.greatest(
-            F.lit(least), spreads * (quartile(m, 0.75) - quartile(m, 0.25)))
-        enough = F.kll_sketch_get_n_double(next(iter(MEASURES))) >= (min_group if level else 1)
-        return merged.where(enough).select(*keys[:level], F.struct(
-            *[fence(m, least).alias(f"max_{m}") for m, (_, least) in MEASURES.items()])
+        group = [*keys[:level], "measure"]
+        whole = Window.partitionBy(*group)
+        merged = sketches.groupBy(*group, "bucket").agg(F.sum("n").alias("n")).withColumns({
+            "n_all": F.sum("n").over(whole), "so_far": F.sum("n").over(whole.orderBy("bucket"))})
+        quartiles = merged.groupBy(*group).agg(_quartile(0.25).alias("low"), _quartile(0.75).alias("high"),
+                                               F.max("n_all").alias("n_all"))
+        least = F.create_map(*[x for m, (_, d) in MEASURES.items() for x in (F.lit(m), F.lit(d))])[F.col("measure")]
+        fence = F.col("high") + F.greatest(least, spreads * (F.col("high") - F.col("low")))
+        return quartiles.groupBy(*keys[:level]).agg(F.struct(
+            F.max("n_all").alias("n"), *[F.max(F.when(F.col("measure") == m, fence)).alias(m) for m in MEASURES])
             .alias(f"l{level}"))
 
-    found = sketches.select(*keys)
-    for level in range(n_groups, 0, -1):
-        found = found.join(fences(level), keys[:level], "left")
-    whole = fences(0).select("l0").scalar()
-    best = F.coalesce(*[F.col(f"l{level}") for level in range(n_groups, 0, -1)], whole)
-    return found.select(*keys, best.alias("limit")).select(*keys, "limit.*")
+    found = sketches.select(*keys).distinct().withColumn("l0", fences(0).select("l0").scalar())
+    best = {m: F.col(f"l0.{m}") for m in MEASURES}
+    for level in range(1, n_groups + 1):
+        found = found.join(fences(level), keys[:level])
+        n = F.col(f"l{level}.n")
+        best = {m: (n * F.col(f"l{level}.{m}") + parent_weight * limit) / (n + parent_weight)
+                for m, limit in best.items()}
+    return found.select(*keys, *[limit.alias(f"max_{m}") for m, limit in best.items()])
 
 
 def judge(measured: DataFrame, n_groups: int) -> DataFrame:

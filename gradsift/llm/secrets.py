@@ -57,24 +57,29 @@ def describe(found: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         "in_path": F.rlike("word", F.lit("://|[.@\\\\]|/.*/")).cast("double")})
 
 
-def train(labelled: DataFrame, dictionary: Sequence[str]) -> PipelineModel:
-    """Fit the forest on candidates with a ``label`` of 1 (a secret) or 0. The seed is fixed."""
+def train(labelled: DataFrame, dictionary: Sequence[str]) -> PipelineModel | None:
+    """Fit the forest on candidates with a ``label`` of 1 (a secret) or 0. The seed is fixed. Without
+    findings of both kinds there is nothing to tell apart, and no model."""
     stages = [
         FeatureHasher(inputCols=["before", "before_2", "after"], outputCol="neighbours",
                       numFeatures=1 << NEIGHBOUR_BITS),
         VectorAssembler(inputCols=[*NUMBERS, "neighbours"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="0.3")]
     # Written once: every stage and every level of the trees reads it.
-    rows = describe(labelled, dictionary).withColumn("label", F.col("label").cast("double"))
-    return Pipeline(stages=stages).fit(cut_lineage(rows))
+    rows = cut_lineage(describe(labelled, dictionary).withColumn("label", F.col("label").cast("double")))
+    if rows.select("label").distinct().count() < 2:
+        return None
+    return Pipeline(stages=stages).fit(rows)
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: Sequence[str],
+def find_secrets(docs: DataFrame, model: PipelineModel | None, dictionary: Sequence[str],
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every candidate of every text with ``p_secret`` and ``is_secret``. Null, empty and
-    ordinary texts give no rows; repeated texts give theirs each."""
-    scored = model.transform(describe(candidates(docs, key, text), dictionary))
-    chance = vector_to_array("probability")[1]
+    ordinary texts and an empty table give no rows; repeated texts give theirs each. Without a model,
+    no candidate is a secret."""
+    scored = describe(candidates(docs, key, text), dictionary)
+    scored = model.transform(scored) if model else scored
+    chance = vector_to_array("probability")[1] if model else F.lit(0.0)
     return scored.select(key, "word_no", "part_no", "candidate", "before_2", "before", chance.alias("p_secret"),
                          (chance >= 0.5).alias("is_secret"))
 
