@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gradsift import profile as P
 from gradsift.functions.text import clean_text
 from gradsift.operators.cleaning import cast_lenient, recode
 from gradsift.operators.incremental import absent_keys
+from gradsift.plans.scrape_jobs import page_links
 from gradsift.sources.tables import read_table
 
 
@@ -80,6 +82,35 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_load(source, read_table(spark, data_dir, "applicants").select("url", *CHECKED_FIELDS))
 
 
+#: The steps of a pull in their order: what a result at this stage needs next.
+NEXT_STEPS = {"listed": "fetch", "fetched": "extract", "extracted": "standardize", "standardized": "load"}
+
+
+def lost_results(stages: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """(url, a flag for each stage, next_step) for the urls of any stage that aren't stored.
+
+    ``stages`` has the results' ``url`` under each name of ``NEXT_STEPS``. Every url becomes one set of
+    stages inside the tasks that read it, so a url that repeats very often costs no more than others.
+    """
+    tables = [*(stages[name] for name in NEXT_STEPS), stored]
+    seen = [t.select("url", F.lit(1 << place).alias("at")) for place, t in enumerate(tables)]
+    urls = (reduce(DataFrame.unionByName, seen).where("url != ''").groupBy("url").agg(F.bit_or("at").alias("at"))
+            .where(F.col("at") < 1 << len(NEXT_STEPS)))
+    reached = {name: F.col("at").bitwiseAND(F.lit(1 << place)) != 0 for place, name in enumerate(NEXT_STEPS)}
+    step = F.coalesce(*[F.when(reached[name], F.lit(step)) for name, step in reversed(NEXT_STEPS.items())])
+    return urls.select("url", *[c.alias(name) for name, c in reached.items()], step.alias("next_step"))
+
+
+def find_lost_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that were listed, fetched, extracted or standardized but never stored, and the step that
+    each of them still needs."""
+    return lost_results({
+        "listed": page_links(spark, data_dir),
+        **{name: read_table(spark, data_dir, table) for name, table in (
+            ("fetched", "detail_pages"), ("extracted", "scraped_records"), ("standardized", "model_replies"))}},
+        read_table(spark, data_dir, "applicants"))
+
+
 DUPLICATE_URL_AUDIT_SQL = """
 SELECT url, count(*) AS n_rows,
        count(DISTINCT (url, program, university, comments, date_added, status, accepted_date,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradsift.functions.dates import parse_month_day_year, parse_slash_date
-from gradsift.functions.text import starts_with_ci, strip_ws
+from gradsift.functions.numeric import pct2
+from gradsift.functions.text import contains_ci, starts_with_ci, strip_ws
 from gradsift.operators.admission_model import acceptance_chances
 from gradsift.plans.standardize_jobs import canonical_universities
 from gradsift.session import cut_lineage
@@ -71,6 +74,50 @@ def comment_words_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where("word != ''").withColumn("odds_ratio", odds.cast("double"))
 
 
+CUBE_FIELDS = ("llm_generated_university", "llm_generated_program", "degree", "us_or_international", "term")
+
+
+def admission_figures(applicants: DataFrame, fields: Sequence[str] = CUBE_FIELDS) -> DataFrame:
+    """Results, acceptances and mean GPA for every combination of values of every subset of ``fields``.
+
+    ``grouped_by`` names the subset; fields outside it are NULL. The rows are summed once by all
+    fields, and the subsets are formed from these sums, so the table itself is not multiplied.
+    """
+    accepted = F.coalesce(contains_ci(F.col("status"), "accept"), F.lit(False))
+    accepted_gpa = F.when(accepted, F.col("gpa"))
+    sums = {"n_results": F.count(F.lit(1)), "accepted_results": F.count_if(accepted), "gpa_sum": F.sum("gpa"),
+            "gpa_n": F.count("gpa"), "accepted_sum": F.sum(accepted_gpa), "accepted_n": F.count(accepted_gpa)}
+    finest = applicants.groupBy(*fields).agg(*[c.alias(name) for name, c in sums.items()])
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in fields])
+    cube = finest.cube(*fields).agg(names.alias("grouped_by"), *[F.sum(name).alias(name) for name in sums])
+    return cube.select(
+        "grouped_by", *fields, "n_results", "accepted_results",
+        pct2(F.col("accepted_results"), F.col("n_results")).alias("acceptance_pct"),
+        F.try_divide("gpa_sum", "gpa_n").alias("average_gpa"),
+        F.try_divide("accepted_sum", "accepted_n").alias("accepted_gpa"))
+
+
+def admissions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission figures with all subtotals, so that a dashboard can answer any filter at once."""
+    return admission_figures(read_table(spark, data_dir, "applicants"))
+
+
+ADMISSIONS_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(llm_generated_university) = 0 THEN 'llm_generated_university' END,
+                 CASE WHEN grouping(llm_generated_program) = 0 THEN 'llm_generated_program' END,
+                 CASE WHEN grouping(degree) = 0 THEN 'degree' END,
+                 CASE WHEN grouping(us_or_international) = 0 THEN 'us_or_international' END,
+                 CASE WHEN grouping(term) = 0 THEN 'term' END) AS grouped_by,
+       llm_generated_university, llm_generated_program, degree, us_or_international, term,
+       count(*) AS n_results, count(*) FILTER (status ILIKE '%accept%') AS accepted_results,
+       (20000 * count(*) FILTER (status ILIKE '%accept%') + count(*)) // (2 * count(*)) / 100.0 AS acceptance_pct,
+       avg(gpa) AS average_gpa, avg(gpa) FILTER (status ILIKE '%accept%') AS accepted_gpa
+FROM applicants
+GROUP BY CUBE (llm_generated_university, llm_generated_program, degree, us_or_international, term)
+HAVING count(*) > 0
+"""
+
+
 COMMENT_WORDS_BY_OUTCOME_SQL = r"""
 WITH marked AS (
   SELECT starts_with(lower(status), 'accept') AS accepted,
