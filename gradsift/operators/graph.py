@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradsift.session import cut_lineage
+from gradsift.session import cut_lineage, only_result_stays
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), total).head())
 
 
+@only_result_stays
 def component_labels(nodes: DataFrame, edges: DataFrame, node_col: str = "name",
                      label_col: str = "cluster") -> DataFrame:
     """(node, label) for every node: label = the smallest node of its component.
