@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gradsift.llm.bitmaps import bitmap_of, may_hold
 from gradsift.llm.rows import ROW, bind, pack, unpack
 from gradsift.llm.words import Block, blocks, mix, shingles, words_of
-from gradsift.session import cut_lineage
+from gradsift.session import cut_lineage, only_result_stays
 from gradsift.sources.tables import read_table
 
 SLOT_BITS = 16
@@ -140,7 +140,7 @@ def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _possible_matches(sought: int):
     """For each row that seeks, the nearest ``sought`` earlier rows of its word that the sketches
-    allow; ``more`` tells that the search ended with earlier rows left."""
+    allow; ``cut_word`` is the word if its search ended with earlier rows left."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_words(batches):
             word, size, odd_a, odd_b = (table[c].to_numpy() for c in ("word", "size", "odd_a", "odd_b"))
@@ -165,47 +165,56 @@ def _possible_matches(sought: int):
                 later, earlier, more = (np.concatenate(x) for x in zip(*found, strict=True))
                 sets = pa.StructArray.from_arrays([table[c].combine_chunks() for c in CLASS], CLASS)
                 yield pa.RecordBatch.from_arrays(
-                    [sets.take(pa.array(earlier)), sets.take(pa.array(later)), pa.array(more)],
-                    ["earlier", "later", "more"])
+                    [sets.take(pa.array(earlier)), sets.take(pa.array(later)), pa.array(word[later], mask=~more)],
+                    ["earlier", "later", "cut_word"])
     return find
 
 
+@only_result_stays
+def _compare(in_order: DataFrame, sought: int, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Lines that match an earlier one, as ``set``, with a null ``word``; and lines without a match, with
+    each ``word`` whose search ended early."""
+    pairs = cut_lineage(
+        in_order.select("word", *CLASS, "seeks").mapInArrow(
+            _possible_matches(sought), f"earlier struct<{CLASS_TYPES}>, later struct<{CLASS_TYPES}>, cut_word long")
+        .groupBy("earlier", "later").agg(F.collect_set("cut_word").alias("cut_words")))
+    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("set"))
+    whole = cut_lineage(texts.mapInArrow(
+        _fetch(ranks, bitmap_of(ends.select("set.hash"), "hash")), f"{CLASS_TYPES}, words array<long>")
+        .dropDuplicates(list(CLASS)).select(F.struct(*CLASS).alias("set"), "words"))
+    shared = F.size(F.array_intersect("w1", "w2"))
+    union = F.size("w1") + F.size("w2") - shared
+    found = cut_lineage(
+        pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
+        .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
+        .where(DENOMINATOR * shared >= NUMERATOR * union)
+        .select(F.col("later").alias("set")).distinct())
+    unfinished = pairs.select(F.col("later").alias("set"), F.explode("cut_words").alias("word")).distinct()
+    return found.withColumn("word", F.lit(None).cast("long")).unionByName(
+        unfinished.join(found, "set", "left_anti"))
+
+
 def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Sets that match the set of an earlier line, as a struct ``set``. ``classes`` holds every
     set once, with its ``first`` place and ``prefix``."""
-    this = F.struct(*CLASS)
     postings = classes.select(*CLASS, "first.place.*", F.explode("first.prefix").alias("word"))
     seeking, matched, sought = postings.withColumn("seeks", F.lit(True)), None, FIRST_SOUGHT
     while True:
         in_order = seeking.repartition("word").sortWithinPartitions("word", "id", "mark", "line")
-        pairs = cut_lineage(
-            in_order.select("word", *CLASS, "seeks").mapInArrow(
-                _possible_matches(sought),
-                f"earlier struct<{CLASS_TYPES}>, later struct<{CLASS_TYPES}>, more boolean")
-            .groupBy("earlier", "later").agg(F.max("more").alias("more")))
-        ends = pairs.select(F.explode(F.array("earlier", "later")).alias("set"))
-        whole = cut_lineage(texts.mapInArrow(
-            _fetch(ranks, bitmap_of(ends.select("set.hash"), "hash")), f"{CLASS_TYPES}, words array<long>")
-            .dropDuplicates(list(CLASS)).select(this.alias("set"), "words"))
-        shared = F.size(F.array_intersect("w1", "w2"))
-        union = F.size("w1") + F.size("w2") - shared
-        found = cut_lineage(
-            pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
-            .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
-            .where(DENOMINATOR * shared >= NUMERATOR * union)
-            .select(F.col("later").alias("set")).distinct())
+        compared = _compare(in_order, sought, texts, ranks)
+        found = compared.where("word IS NULL").select("set")
         matched = found if matched is None else matched.unionByName(found)
-        # Lines whose search ended early and without a match look further back.
-        again = cut_lineage(pairs.where("more").select(F.col("later").alias("set")).distinct()
-                            .join(found, "set", "left_anti").withColumn("seeks", F.lit(True)))
+        # Lines whose search ended early and without a match look further back, for those words only.
+        again = compared.where("word IS NOT NULL")
         if again.isEmpty():
             return matched
         sought *= MORE
-        words = postings.join(again, this == again["set"], "left_semi").select("word").distinct()
-        seeking = (postings.join(words, "word", "left_semi").join(again, this == again["set"], "left")
-                   .drop("set").withColumn("seeks", F.col("seeks").isNotNull()))
+        again = again.select("word", "set.*", F.lit(True).alias("seeks"))
+        seeking = (postings.join(again.select("word").distinct(), "word", "left_semi")
+                   .join(again, ["word", *CLASS], "left").withColumn("seeks", F.col("seeks").isNotNull()))
 
 
+@only_result_stays
 def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id``, ``mark`` (hash of the text) and ``lines``, the numbers of the lines to remove."""
     narrow = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("id"),
@@ -236,7 +245,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def _cut(docs: DataFrame, key: str, text: str) -> DataFrame:
-    gone = cut_lineage(repeated_lines(docs, key, text))
+    gone = repeated_lines(docs, key, text)
     packed = pack(docs, id=F.coalesce(docs[key].cast("long"), F.lit(-1 << 63)), mark=F.xxhash64(docs[text]))
     whole = F.col(f"{ROW}.{text}")
     without = bind(F.split(whole, "\n"), lambda old: F.array_join(F.transform(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gradsift.llm.bitmaps import bitmap_of, may_hold
 from gradsift.llm.words import blocks, mix, shingles, words_of
 from gradsift.operators.graph import component_labels
-from gradsift.session import cut_lineage
+from gradsift.session import cut_lineage, only_result_stays
 from gradsift.sources.tables import read_table
 
 BANDS = 32
@@ -139,6 +139,7 @@ def _first_shared(one: str, two: str) -> Column:
                           lambda x: x.isNotNull()), F.lit(0))
 
 
+@only_result_stays
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     words_per_shingle: int = 5) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
@@ -173,7 +174,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (members.where((F.col("id") != F.col("pivot.id")) & _alike("n", "pivot.n"))
              .select(F.col("pivot.id").alias("u"), F.col("id").alias("v")).distinct())
     links = cut_lineage(_links(pairs, sets))
-    labels = cut_lineage(component_labels(ids, links, "id", "label"))
+    labels = component_labels(ids, links, "id", "label")
     details = classes.select(F.col("u").alias("id"), "bands",
                              *[F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)])
     tried, step = 1, 4
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         tried, step = tried + step, step * 8
         if not more.isEmpty():
             links = cut_lineage(links.unionByName(more))
-            labels = cut_lineage(component_labels(ids, links, "id", "label"))
+            labels = component_labels(ids, links, "id", "label")
 
     merged = cut_lineage(classes.join(labels, classes["u"] == labels["id"], "left").select(
         *same, F.coalesce("label", "u").alias("component_id")))
