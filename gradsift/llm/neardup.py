@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradsift.llm.bitmaps import bitmap_of, may_hold
+from gradsift.llm.groups import linked_groups
 from gradsift.llm.words import blocks, mix, shingles, words_of
-from gradsift.operators.graph import component_labels
 from gradsift.session import cut_lineage, only_result_stays
 from gradsift.sources.tables import read_table
 
@@ -35,6 +35,10 @@ BAND_ROWS = 5
 SIMILARITY_PERCENT = 80
 #: Words of 64 bits in a sketch; a power of two.
 SKETCH = 16
+#: Members of a bucket with which all others are compared after the first, and how many times more next.
+FIRST_PIVOTS, MORE_PIVOTS = 8, 32
+#: Members of a bucket that are compared in one task; a larger bucket is spread over several.
+BUCKET_PART = 1024
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,13 +121,13 @@ def _alike(n: str, other: str) -> Column:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose whole shingle sets are similar enough."""
+    """The rows of ``pairs`` (u, v) whose whole shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
     both = pairs.join(left, "u").join(right, "v")
     return both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("a") + F.size("b") - shared)
-                      ).select("u", "v")
+                      ).select(*pairs.columns)
 
 
 def _reachable(one: str, two: str) -> Column:
@@ -139,6 +143,16 @@ def _first_shared(one: str, two: str) -> Column:
                           lambda x: x.isNotNull()), F.lit(0))
 
 
+def _undecided(members: DataFrame, labels: DataFrame, tried: int) -> DataFrame:
+    """Members, with their labels, of the buckets that hold several groups and members not yet
+    compared with all others."""
+    placed = members.join(labels, "id")
+    mixed = (placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"),
+                                          F.max("rank").alias("last"))
+             .where((F.col("a") != F.col("b")) & (F.col("last") > tried + 1)))
+    return placed.join(mixed.select("bucket", "last"), "bucket")
+
+
 @only_result_stays
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     words_per_shingle: int = 5) -> DataFrame:
@@ -159,44 +173,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           .agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
                           .select(*same, F.col("first.id").alias("u"), "first.bands", "first.sketch"))
 
-    members = classes.select(F.explode("bands").alias("bucket"), F.col("u").alias("id"),
-                             F.col("n_shingles").alias("n"), "set_a")
-    pivots = (members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("pivot"),
-                                            F.count(F.lit(1)).alias("size"))
-              .where("size > 1"))
-    members = cut_lineage(members.join(cut_lineage(pivots), "bucket").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
-    ids = members.select("id").distinct()
+    in_bucket = Window.partitionBy("bucket").orderBy("id")
+    members = cut_lineage(
+        classes.select(F.explode("bands").alias("bucket"), F.col("u").alias("id"),
+                       F.col("n_shingles").alias("n"), "set_a")
+        .select("*", F.row_number().over(in_bucket).alias("rank"), F.lead("id").over(in_bucket).alias("next"),
+                F.first(F.struct("id", "n")).over(in_bucket).alias("pivot"))
+        .where((F.col("rank") > 1) | F.col("next").isNotNull()).drop("next"))
     sets = narrow.mapInArrow(_sets(words_per_shingle, bitmap_of(members, "set_a")),
                              "id long, shingles array<long>")
-    sets = cut_lineage(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]))
+    sets = cut_lineage(sets.join(members.select("id"), "id", "left_semi").dropDuplicates(["id"]))
 
-    pairs = (members.where((F.col("id") != F.col("pivot.id")) & _alike("n", "pivot.n"))
+    pairs = (members.where((F.col("rank") > 1) & _alike("n", "pivot.n"))
              .select(F.col("pivot.id").alias("u"), F.col("id").alias("v")).distinct())
-    links = cut_lineage(_links(pairs, sets))
-    labels = component_labels(ids, links, "id", "label")
+    alone = sets.select(F.col("id").alias("u"), F.col("id").alias("v"))
+    labels = linked_groups(cut_lineage(_links(pairs, sets)).unionByName(alone))
     details = classes.select(F.col("u").alias("id"), "bands",
                              *[F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH)])
-    tried, step = 1, 4
-    while True:
-        placed = members.select("bucket", "id", "n", "rank").join(labels, "id")
-        undecided = (placed.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"),
-                                                  F.max("rank").alias("last"))
-                     .where((F.col("a") != F.col("b")) & (F.col("last") > tried + 1)))
-        placed = cut_lineage(placed.join(undecided.select("bucket"), "bucket").join(details, "id"))
-        if placed.isEmpty():
-            break
-        one = placed.where((F.col("rank") > tried) & (F.col("rank") <= tried + step)).alias("one")
-        pairs = (one.join(placed.alias("two"), "bucket")
+    tried, step = 1, FIRST_PIVOTS
+    placed = cut_lineage(_undecided(members.select("bucket", "id", "n", "rank"), labels, tried).join(details, "id"))
+    while not placed.isEmpty():
+        part = lambda rank: F.floor(F.col(rank) / BUCKET_PART)
+        one = (placed.where((F.col("rank") > tried) & (F.col("rank") <= tried + step))
+               .withColumn("part", F.explode(F.sequence(part("rank"), part("last")))).alias("one"))
+        two = placed.withColumn("part", part("rank")).alias("two")
+        # Each pair is compared in one bucket only, so none comes twice.
+        pairs = (one.join(two, ["bucket", "part"])
                  .where((F.col("one.rank") < F.col("two.rank"))
                         & (F.col("one.label") != F.col("two.label")) & _reachable("one", "two")
                         & (F.col("one.bucket") == _first_shared("one.bands", "two.bands")))
-                 .select(F.col("one.id").alias("u"), F.col("two.id").alias("v")).distinct())
-        more = cut_lineage(_links(pairs, sets))
-        tried, step = tried + step, step * 8
+                 .select(F.col("one.id").alias("u"), F.col("two.id").alias("v"),
+                         F.col("one.label").alias("label_u"), F.col("two.label").alias("label_v")))
+        more = cut_lineage(_links(pairs, sets).select(F.col("label_u").alias("u"), F.col("label_v").alias("v")))
+        tried, step = tried + step, step * MORE_PIVOTS
         if not more.isEmpty():
-            links = cut_lineage(links.unionByName(more))
-            labels = component_labels(ids, links, "id", "label")
+            labels = linked_groups(more.unionByName(labels.select(F.col("id").alias("u"), F.col("label").alias("v"))))
+        placed = cut_lineage(_undecided(placed.drop("label", "last"), labels, tried))
 
     merged = cut_lineage(classes.join(labels, classes["u"] == labels["id"], "left").select(
         *same, F.coalesce("label", "u").alias("component_id")))
