@@ -81,7 +81,7 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column) -> DataF
 
     Tokens are the words, A-Z read as a-z, and one end. A null text is empty and has the end
     alone. ``base_score`` is the log10 probability by single words with 0.1 added to each
-    count. Rows with equal keys are scored as one text.
+    count. Rows with equal keys are scored as one text. An empty table gives no rows.
     """
     seen = F.when(F.col("held_out"), 0).otherwise(F.col("n")).cast("long")
     pairs = docs.select(F.col(key).alias("id"), held_out.alias("held_out"), F.col(text).alias("text")

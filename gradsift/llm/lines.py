@@ -239,7 +239,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Documents come in order of ``key`` (nulls first), lines in their order. Lines without a word
     stay. Every row stays, even with no line left; a null text stays null.
-    Rows equal in key and text count as one document and are cut alike.
+    Rows equal in key and text count as one document and are cut alike. An empty table stays empty.
     """
     return unpack(_cut(docs, key, text).withColumn(ROW, F.col(ROW).withField(text, F.col("kept_text"))))
 

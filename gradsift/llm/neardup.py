@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``component_id`` is the least key that links lead to, and that row is kept. A text with
     fewer words than a run is one run; one without words (or null) is linked with nothing.
     Keys are longs. Rows with a null key are described but linked with nothing and kept; rows
-    that share a key count as one document and are kept or not together.
+    that share a key count as one document and are kept or not together. An empty table gives no rows.
     """
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = cut_lineage(narrow.mapInArrow(

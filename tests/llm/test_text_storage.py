@@ -3,7 +3,10 @@
 import glob
 import itertools
 import math
+import random
+import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import zstandard
@@ -91,6 +94,63 @@ def test_backoff_scores_are_probabilities(spark):
     assert 0 < total < 1 and all(math.isfinite(r.score) for r in got.values())
 
 
+def katz(learned, texts):
+    """log10 probability of each text by single words and by word pairs, straight from the definition."""
+    tokens = lambda t: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
+    pairs_of = lambda t: list(zip(["<start>", *tokens(t)], tokens(t)))
+    single = Counter(w for t in learned for w in tokens(t))
+    double = Counter(p for t in learned for p in pairs_of(t))
+
+    def discounted(counts):
+        having = Counter(counts.values())
+        rest = 6 * having[6] / having[1] if having[1] else 1
+        def value(r):
+            if r > 5:
+                return r
+            factor = ((r + 1) * having[r + 1] / having[r] / r - rest) / (1 - rest) if rest < 1 else 0
+            return r * (factor if 0 < factor < 1 else r / (r + 1))
+        return {x: value(r) for x, r in counts.items()}
+
+    total, by_word, by_pair = sum(single.values()), discounted(single), discounted(double)
+    mass = min(sum(by_word.values()) / total, total / (total + 1))
+    alone = lambda w: by_word[w] / sum(by_word.values()) * mass if w in single else 1 - mass
+
+    def chance(before, word):
+        after = [w for v, w in double if v == before]
+        if not after:
+            return alone(word)
+        count = sum(double[before, w] for w in after)
+        kept = sum(by_pair[before, w] for w in after)
+        share = min(kept / count, count / (count + 1))
+        if word in after:
+            return by_pair[before, word] / kept * share
+        return (1 - share) * alone(word) / (1 - sum(map(alone, after)))
+
+    return [(sum(math.log10((single[w] + 0.1) / (total + 0.1 * (len(single) + 1))) for w in tokens(t)),
+             sum(math.log10(chance(*p)) for p in pairs_of(t))) for t in texts]
+
+
+def test_backoff_scores_equal_the_definition(spark):
+    r = random.Random(4)
+    text = lambda n: " ".join(r.choice("abcdefghijklmnopqrstuvwxyz"[:r.randint(1, 26)]) for _ in range(n))
+    learned = [text(r.randint(1, 30)) for _ in range(40)] + ["A b\tC", "a b c", "a b c", "", None, text(5000)]
+    learned += [" ".join(f"w{i}" for i in range(n)) for n in (40, 15, 8, 3)]
+    unseen = ["a b zebra", "zebra zebra a", text(3000), "", None]
+    docs = spark.createDataFrame([(i, t, i >= len(learned)) for i, t in enumerate(learned + unseen)],
+                                 "doc_id long, text string, held boolean")
+    got = backoff.score_texts(docs, "doc_id", "text", F.col("held")).orderBy("id").collect()
+    expected = katz(learned, learned + unseen)
+    assert len(got) == len(expected)
+    for row, (base, score) in zip(got, expected, strict=True):
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+        assert math.isclose(row.score, score, rel_tol=1e-9)
+
+
+def test_no_texts_give_no_scores(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, held boolean")
+    assert backoff.score_texts(docs, "doc_id", "text", F.col("held")).count() == 0
+
+
 def test_forest_tells_secrets_from_other_long_strings(spark):
     import hashlib
     made_up = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # no real credential
