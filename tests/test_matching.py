@@ -103,6 +103,22 @@ def test_name_variants_follow_chains(spark):
     assert got == {**{n: "abcdefXXXX" for n in chain}, "zzzzzzzzzz": "zzzzzzzzzz", "Q": "Q"}
 
 
+def test_few_pairs_connect_very_many_spellings(spark, monkeypatch):
+    from gradsift.functions.similarity import ratio
+    from gradsift.operators import matching
+    monkeypatch.setattr(matching, "BLOCK", 1500)
+    # Made-up names, one of them longer than a machine word has bits, each with one letter left out or doubled.
+    bases = ["University of Brovenhaven", "Kesdor College of the Arts and Sciences and of Technology and Trade, Zürich 東京"]
+    names = {b[:i] + b[i + 1 - k:] for b in bases for i in range(1, len(b), 3) for k in (0, 2)} | {"Q"}
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    want = {(a, b) for a in names for b in names if a < b
+            and (ratio(a, b) >= 0.86 or ratio(b, a) >= 0.86)}
+    assert {tuple(r) for r in matching.similar_pairs(df, 0.86).collect()} == want
+    few = {tuple(r) for r in matching.similar_pairs(df, 0.86, every=False).collect()}
+    assert few < want and len(few) < len(want) / 2
+    assert dict(rows_of(matching.name_variants(df, 0.86))) == pyref.name_clusters(names, 0.86)
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_standardization_review_counts_every_record(spark, data):
     import collections
