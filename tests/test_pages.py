@@ -2,6 +2,7 @@ import html as htmllib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import pyref
 from table_helpers import duck, norm, rows_of, sf_dir
@@ -188,3 +189,12 @@ def test_page_cutoff_and_stop_report_equal_the_loop(spark, seed):
         assert len(rep) == 1
         assert (rep[0]["page_no"], rep[0]["pages_kept"], list(rep[0]["stop_reasons"])) == \
             (stop_page, n_kept, reasons)
+
+
+def _python_steps(df):
+    return set(re.findall(r"\w+EvalPython", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_links_take_few_pages_into_memory_at_once(spark):
+    pages = spark.createDataFrame([(1, "<a href='/result/1'>x</a>")], "page_no int, html string")
+    assert _python_steps(X.page_links(pages)) == {"BatchEvalPython"}
