@@ -198,3 +198,8 @@ def _python_steps(df):
 def test_links_take_few_pages_into_memory_at_once(spark):
     pages = spark.createDataFrame([(1, "<a href='/result/1'>x</a>")], "page_no int, html string")
     assert _python_steps(X.page_links(pages)) == {"BatchEvalPython"}
+
+
+def test_cards_take_few_pages_into_memory_at_once(spark):
+    pages = spark.createDataFrame([(1, "<a href='/result/1'>x</a>")], "page_no int, html string")
+    assert _python_steps(X.listing_fields(X.page_links(pages, context=True))) == {"BatchEvalPython"}
