@@ -203,3 +203,8 @@ def test_links_take_few_pages_into_memory_at_once(spark):
 def test_cards_take_few_pages_into_memory_at_once(spark):
     pages = spark.createDataFrame([(1, "<a href='/result/1'>x</a>")], "page_no int, html string")
     assert _python_steps(X.listing_fields(X.page_links(pages, context=True))) == {"BatchEvalPython"}
+
+
+def test_page_texts_take_few_pages_into_memory_at_once(spark):
+    pages = spark.createDataFrame([("u", "<p>x</p>")], "url string, html string")
+    assert _python_steps(X.detail_fields(X.page_text(pages))) == {"BatchEvalPython"}
