@@ -3,8 +3,9 @@
 Two lines match when the sets of their words have a Jaccard similarity of 0.8 or more. The
 search is an exact set-similarity join. Words are ordered by rarity, and similar lines must
 share one of their first few, rarest words. Lines that share one are compared by sketches first:
-128 parities of their words, of which at most as many differ as words do. Only pairs that the
-sketches cannot rule out are compared by their whole sets.
+128 parities of their words, of which at most as many differ as words do. That tells little about
+long lines, in which many words may differ, so these have a second sketch that grows with their
+size. Only pairs that the sketches cannot rule out are compared by their whole sets.
 
 Rarity comes from a table of fixed size that counts words by the leading bits of their hash.
 Any order of the words gives exact results; a good one only makes fewer lines meet. Equal
@@ -37,6 +38,9 @@ FIRST_SOUGHT, MORE = 4, 16
 #: Rows that are compared in one go, unless a single word has more.
 ROWS_AT_ONCE = 1 << 18
 
+#: Long lines: sets of more words than the first number have a second sketch of as many longs.
+LONG_LINES = ((160, 4), (400, 8), (900, 16), (1900, 32))
+
 #: What tells sets apart: size, a hash and the sketch.
 CLASS = ("size", "hash", "odd_a", "odd_b")
 CLASS_TYPES = "size int, hash long, odd_a long, odd_b long"
@@ -63,6 +67,35 @@ def rarity_ranks(docs: DataFrame, text: str) -> np.ndarray:
     return ranks
 
 
+def _long_sketches(size: np.ndarray, mixed: np.ndarray) -> pa.ListArray:
+    """The second sketch of each set, null for short lines; ``mixed`` holds the words of all."""
+    width = np.r_[0, [n for _, n in LONG_LINES]][np.searchsorted([s for s, _ in LONG_LINES], size)]
+    ends, short = np.r_[0, np.cumsum(width)], width == 0
+    long = np.repeat(width > 0, size)
+    word, width, start = mixed[long], np.repeat(width, size)[long], np.repeat(ends[:-1], size)[long]
+    out = np.zeros(ends[-1], np.uint64)
+    np.bitwise_xor.at(out, start + ((word >> np.uint64(13)).astype(np.int64) & (width - 1)),
+                      np.uint64(1) << (word >> np.uint64(7) & np.uint64(63)))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(out.view(np.int64)), mask=pa.array(short))
+
+
+def _long_differences(sketches: pa.ListArray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """In how many bits the second sketches of two rows differ; 0 if either has none."""
+    ends, bits = sketches.offsets.to_numpy(), sketches.values.to_numpy()
+    width = np.diff(ends)
+    common, out = np.minimum(width[one], width[two]), np.zeros(len(one), np.int64)
+    for n in np.unique(common[common > 0]):
+        pair = np.flatnonzero(common == n)
+        differ = np.zeros((len(pair), n), np.int64)
+        # A wider sketch folds into a narrower one.
+        for row in (one[pair], two[pair]):
+            for at in range(0, width[row].max(), n):
+                has = width[row] > at
+                differ[has] ^= bits[ends[row[has]][:, None] + at + np.arange(n)]
+        out[pair] = np.bitwise_count(differ.view(np.uint64)).sum(axis=1)
+    return out
+
+
 def _line_sets(block: Block, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
     """Lines with a word: number of the text, line, first word, size, hash and sketch of the
     set; and the words of all of them, each line's rarest first."""
@@ -101,10 +134,26 @@ def _describe(ranks: np.ndarray):
                     batch.column(0).take(row), batch.column(1).take(row),
                     pa.array(line.astype(np.int32)), pa.array(size.astype(np.int32)),
                     *(pa.array(x.view(np.int64)) for x in marks),
-                    _lists(token, first, prefix)], ["id", "mark", "line", *CLASS, "prefix"])
+                    _lists(token, first, prefix), _long_sketches(size, mix(token))],
+                    ["id", "mark", "line", *CLASS, "prefix", "sketch"])
     return describe
 
 
+def _places(ranks: np.ndarray, wanted: np.ndarray):
+    """Places of the lines whose sets may be among the wanted ones, by the same hash."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(2)):
+                text, line, _, size, *marks, _ = _line_sets(block, ranks)
+                keep = may_hold(wanted, marks[0])
+                row = pa.array(block.first + text[keep])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(row), batch.column(1).take(row),
+                    pa.array(line[keep].astype(np.int32)), pa.array(size[keep].astype(np.int32)),
+                    *(pa.array(x[keep].view(np.int64)) for x in marks)], ["id", "mark", "line", *CLASS])
+    return find
+
+
 def _fetch(ranks: np.ndarray, wanted: np.ndarray):
     """Whole sets of the lines that may be among the wanted ones, by the same hash."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +193,7 @@ def _possible_matches(sought: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_words(batches):
             word, size, odd_a, odd_b = (table[c].to_numpy() for c in ("word", "size", "odd_a", "odd_b"))
+            sketches = pa.concat_arrays(table["sketch"].chunks)
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             place = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
             left = np.full(len(word), sought)
@@ -156,7 +206,9 @@ def _possible_matches(sought: int):
                 differ = np.maximum(abs(size[row] - size[other]), sum(
                     np.bitwise_count((x[row] ^ x[other]).view(np.uint64)).astype(np.int32)
                     for x in (odd_a, odd_b)))
-                hit = row[differ <= both - 2 * shared]
+                near = differ <= both - 2 * shared
+                near[near] = _long_differences(sketches, row[near], other[near]) <= (both - 2 * shared)[near]
+                hit = row[near]
                 left[hit] -= 1
                 found.append((hit, hit - back, (left[hit] == 0) & (place[hit] > back)))
                 back += 1
@@ -170,25 +222,35 @@ def _possible_matches(sought: int):
     return find
 
 
+def _matching(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """The later line, as ``set``, of each pair whose whole sets are similar enough."""
+    shared = F.size(F.array_intersect("w1", "w2"))
+    union = F.size("w1") + F.size("w2") - shared
+    return (pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
+            .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
+            .where(DENOMINATOR * shared >= NUMERATOR * union).select(F.col("later").alias("set")))
+
+
 @only_result_stays
 def _compare(in_order: DataFrame, sought: int, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Lines that match an earlier one, as ``set``, with a null ``word``; and lines without a match, with
     each ``word`` whose search ended early."""
     pairs = cut_lineage(
-        in_order.select("word", *CLASS, "seeks").mapInArrow(
+        in_order.select("word", *CLASS, "sketch", "seeks").mapInArrow(
             _possible_matches(sought), f"earlier struct<{CLASS_TYPES}>, later struct<{CLASS_TYPES}>, cut_word long")
         .groupBy("earlier", "later").agg(F.collect_set("cut_word").alias("cut_words")))
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("set"))
     whole = cut_lineage(texts.mapInArrow(
         _fetch(ranks, bitmap_of(ends.select("set.hash"), "hash")), f"{CLASS_TYPES}, words array<long>")
         .dropDuplicates(list(CLASS)).select(F.struct(*CLASS).alias("set"), "words"))
-    shared = F.size(F.array_intersect("w1", "w2"))
-    union = F.size("w1") + F.size("w2") - shared
-    found = cut_lineage(
-        pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
-        .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
-        .where(DENOMINATOR * shared >= NUMERATOR * union)
-        .select(F.col("later").alias("set")).distinct())
+    # One match is enough. Most lines find it in the line with the nearest sketch, so only the others
+    # are compared with all their possible matches.
+    differ = sum(F.bit_count(F.col(f"earlier.{x}").bitwiseXOR(F.col(f"later.{x}"))) for x in ("odd_a", "odd_b"))
+    nearest = (pairs.groupBy("later").agg(F.min(F.struct(differ.alias("differ"), "earlier")).alias("first"))
+               .select("first.earlier", "later"))
+    found = cut_lineage(_matching(nearest, whole))
+    others = pairs.select("earlier", "later").join(found, pairs["later"] == found["set"], "left_anti")
+    found = cut_lineage(found.unionByName(_matching(others, whole).distinct()))
     unfinished = pairs.select(F.col("later").alias("set"), F.explode("cut_words").alias("word")).distinct()
     return found.withColumn("word", F.lit(None).cast("long")).unionByName(
         unfinished.join(found, "set", "left_anti"))
@@ -196,8 +258,8 @@ def _compare(in_order: DataFrame, sought: int, texts: DataFrame, ranks: np.ndarr
 
 def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Sets that match the set of an earlier line, as a struct ``set``. ``classes`` holds every
-    set once, with its ``first`` place and ``prefix``."""
-    postings = classes.select(*CLASS, "first.place.*", F.explode("first.prefix").alias("word"))
+    set once, with its ``first`` place, ``prefix`` and second ``sketch``."""
+    postings = classes.select(*CLASS, "first.place.*", "first.sketch", F.explode("first.prefix").alias("word"))
     seeking, matched, sought = postings.withColumn("seeks", F.lit(True)), None, FIRST_SOUGHT
     while True:
         in_order = seeking.repartition("word").sortWithinPartitions("word", "id", "mark", "line")
@@ -221,15 +283,16 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
                          F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     ranks = rarity_ranks(narrow, "text")
     described = narrow.mapInArrow(
-        _describe(ranks), f"id long, mark long, line int, {CLASS_TYPES}, prefix array<long>")
+        _describe(ranks), f"id long, mark long, line int, {CLASS_TYPES}, prefix array<long>, sketch array<long>")
     place = F.struct("id", "mark", "line")
     classes = cut_lineage(described.groupBy(*CLASS).agg(
-        F.min(F.struct(place.alias("place"), "prefix")).alias("first"), F.count(F.lit(1)).alias("n")))
+        F.min(F.struct(place.alias("place"), "prefix", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")))
     matched = later_matches(classes, narrow.select("text"), ranks).select(
         "set.*").withColumn("match", F.lit(True))
-    gone = (classes.join(matched, list(CLASS), "left").where((F.col("n") > 1) | F.col("match"))
+    gone = cut_lineage(classes.join(matched, list(CLASS), "left").where((F.col("n") > 1) | F.col("match"))
             .select(*CLASS, F.when(F.col("match").isNull(), F.col("first.place")).alias("stays")))
-    lines = described.drop("prefix").join(cut_lineage(gone), list(CLASS)).where(
+    lines = narrow.mapInArrow(_places(ranks, bitmap_of(gone, "hash")), f"id long, mark long, line int, {CLASS_TYPES}"
+                              ).join(gone, list(CLASS)).where(
         F.col("stays").isNull() | (F.col("stays") != place))
     return lines.groupBy("id", "mark").agg(F.collect_set("line").alias("lines"))
 

@@ -138,7 +138,10 @@ def shingles(words: Words, size: int, short: bool = True,
                 run = mix(run) + one
             value[at], whole[at] = run[0], True
     part, value = words.part[whole], recode(value[whole])
-    order = np.lexsort((value, part))
+    order = np.argsort(value)
+    # Numbers of 16 bits are sorted in linear time.
+    few = len(part) and part[-1] < 1 << 16
+    order = order[np.argsort(part[order].astype(np.uint16) if few else part[order], kind="stable")]
     part, value = part[order], value[order]
     fresh = np.ones(len(part), bool)
     fresh[1:] = (part[1:] != part[:-1]) | (value[1:] != value[:-1])
