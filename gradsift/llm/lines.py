@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,10 +257,24 @@ def _compare(in_order: DataFrame, sought: int, texts: DataFrame, ranks: np.ndarr
         unfinished.join(found, "set", "left_anti"))
 
 
+def _postings_of(wanted: np.ndarray):
+    """One row for each word of a prefix that may be among the wanted ones."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix, others = batch.column(batch.num_columns - 1), batch.columns[:-1]
+            word = prefix.flatten()
+            keep = pa.array(may_hold(wanted, word.to_numpy().view(np.uint64)))
+            row = pc.list_parent_indices(prefix).filter(keep)
+            yield pa.RecordBatch.from_arrays([*(c.take(row) for c in others), word.filter(keep)],
+                                             [*batch.schema.names[:-1], "word"])
+    return find
+
+
 def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """Sets that match the set of an earlier line, as a struct ``set``. ``classes`` holds every
     set once, with its ``first`` place, ``prefix`` and second ``sketch``."""
-    postings = classes.select(*CLASS, "first.place.*", "first.sketch", F.explode("first.prefix").alias("word"))
+    lines = classes.select(*CLASS, "first.place.*", "first.sketch", "first.prefix")
+    postings = lines.withColumn("word", F.explode("prefix")).drop("prefix")
     seeking, matched, sought = postings.withColumn("seeks", F.lit(True)), None, FIRST_SOUGHT
     while True:
         in_order = seeking.repartition("word").sortWithinPartitions("word", "id", "mark", "line")
@@ -272,6 +287,8 @@ def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> Da
             return matched
         sought *= MORE
         again = again.select("word", "set.*", F.lit(True).alias("seeks"))
+        # Few words are left, so the others go before the lines are dealt by word.
+        postings = lines.mapInArrow(_postings_of(bitmap_of(again, "word")), postings.schema)
         seeking = (postings.join(again.select("word").distinct(), "word", "left_semi")
                    .join(again, ["word", *CLASS], "left").withColumn("seeks", F.col("seeks").isNotNull()))
 
