@@ -3,16 +3,19 @@
 import glob
 import itertools
 import math
+import os
 import random
 import re
 import tempfile
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import zstandard
 from pyspark.sql import functions as F
 
 from gradsift.llm import archives, backoff, packing, secrets, shards
+from gradsift.session import cut_lineage
 
 
 def test_shards_are_even_and_slots_gapless(spark):
@@ -146,6 +149,36 @@ def test_backoff_scores_equal_the_definition(spark):
         assert math.isclose(row.score, score, rel_tol=1e-9)
 
 
+def test_backoff_scores_do_not_depend_on_blocks_and_shares(spark):
+    r = random.Random(5)
+    texts = [" ".join(r.choice("abcdefgh") + r.choice(["", "", "x", "y", "z"]) for _ in range(r.randint(0, 60)))
+             for _ in range(60)] + ["only here", "only there and a", None]
+    docs = spark.createDataFrame([(i, t, i % 4 == 3) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, held boolean")
+    expected = katz([t for i, t in enumerate(texts) if i % 4 != 3], texts)
+    # With shares this small, the pairs of most contexts are dealt over several of them.
+    got = backoff.score_texts(docs, "doc_id", "text", F.col("held"), block=100, share=160).orderBy("id").collect()
+    for row, (base, score) in zip(got, expected, strict=True):
+        assert math.isclose(row.base_score, base, rel_tol=1e-9)
+        assert math.isclose(row.score, score, rel_tol=1e-9)
+
+
+def test_scoring_writes_two_thirds_of_the_texts_size_at_most(spark, monkeypatch):
+    r = random.Random(6)
+    texts = [" ".join(f"{int(r.paretovariate(0.7)) % 20000:x}" for _ in range(2000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    written = []
+
+    def measured(df):
+        table = cut_lineage(df)
+        written.extend(os.path.getsize(unquote(urlparse(f).path)) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(backoff, "cut_lineage", measured)
+    assert backoff.score_texts(docs, "doc_id", "text", F.lit(False)).count() == len(texts)
+    assert 0 < sum(written) < sum(map(len, texts)) * 2 / 3
+
+
 def test_no_texts_give_no_scores(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, held boolean")
     assert backoff.score_texts(docs, "doc_id", "text", F.col("held")).count() == 0
