@@ -1,4 +1,5 @@
 import html as htmllib
+import random
 import re
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 import pyref
 from table_helpers import duck, norm, rows_of, sf_dir
+from gradsift.functions import html as H
 from gradsift.operators import extraction as X
 from gradsift.plans import audit_jobs as A
 from gradsift.plans import scrape_jobs as J
@@ -191,6 +193,35 @@ def test_page_cutoff_and_stop_report_equal_the_loop(spark, seed):
             (stop_page, n_kept, reasons)
 
 
+def _by_parser(page, monkeypatch):
+    with monkeypatch.context() as m:
+        m.setattr(H, "_cut", lambda html: None)
+        return H.page_text(page), H.result_links(page, "/result/[0-9]+", True)
+
+
+def test_pages_read_alike_with_and_without_the_parser(monkeypatch):
+    # Pages made up for the test, most of them with broken markup.
+    r = random.Random(7)
+    parts = ["<p>", "</p>", "<br/>", '<a href="/result/1">', "<a class='x' href='/result/2'>", "</a>", "&amp;", "&copy",
+             "x", " y ", "\n", "<!-- c -->", "<script>a<b</script>", "<div id=\"q\" hidden>", "</div>", "<title>",
+             "</title>", "<TD>", "</td>", "<style>p{}</style>", "<", ">", "<!-->", "<td colspan=5>", "</script>", "<!x>"]
+    for n in range(6000):
+        page = "".join(r.choice(parts[:20] if n % 3 else parts) for _ in range(r.randint(1, 14)))
+        assert (H.page_text(page), H.result_links(page, "/result/[0-9]+", True)) == _by_parser(page, monkeypatch), page
+
+
+def test_well_formed_pages_need_no_parser(monkeypatch):
+    page = '<!DOCTYPE html><title>A &amp; B</title><script>if(a<b){}</script><p class="c">x<br/>y</p><!-- n -->'
+    monkeypatch.setattr(H, "_TextParser", None)
+    assert H.page_text(page) == "A & B x y"
+
+
+def test_each_field_is_searched_once(spark):
+    df = spark.createDataFrame([("Notification on 25/12/2026",)], "text string")
+    plan = X.detail_fields(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Notification\\s+on") == 1
+
+
 def _python_steps(df):
     return set(re.findall(r"\w+EvalPython", df._jdf.queryExecution().executedPlan().toString()))
 
