@@ -9,9 +9,9 @@ size. Only pairs that the sketches cannot rule out are compared by their whole s
 
 Rarity comes from a table of fixed size that counts words by the leading bits of their hash.
 Any order of the words gives exact results; a good one only makes fewer lines meet. Equal
-lines are merged first. A line seeks a few possible matches for each of its words, and more of
-them only if none proves right, so that a large group of similar lines takes few comparisons
-per line.
+lines are merged first. A line seeks one possible match for each of its words if the sketches are
+almost surely right about it, or else a number of them, and more only if none proves right, so that
+a large group of similar lines takes few comparisons per line.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradsift.llm.bitmaps import bitmap_of, may_hold
+from gradsift.llm.backoff import packed, unpacked
+from gradsift.llm.bitmaps import BITS, bitmap_of, may_hold
 from gradsift.llm.rows import ROW, bind, pack, unpack
-from gradsift.llm.words import Block, blocks, mix, shingles, words_of
+from gradsift.llm.words import Block, blocks, mix, words_of
 from gradsift.session import cut_lineage, only_result_stays
 from gradsift.sources.tables import read_table
 
@@ -35,7 +36,13 @@ SLOT_BITS = 16
 NUMERATOR, DENOMINATOR = 4, 5
 
 #: Possible matches that a line seeks for each word at first, and how many times more next.
-FIRST_SOUGHT, MORE = 4, 16
+FIRST_SOUGHT, MORE = 64, 16
+#: Lines are sorted in groups of 2 to this power.
+LINE_BITS = 10
+#: Text that is handled at once: small enough for the processor's cache.
+BLOCK_BYTES = 1 << 18
+#: Words of prefixes that one task searches at once, on average.
+SHARE = 1 << 20
 #: Rows that are compared in one go, unless a single word has more.
 ROWS_AT_ONCE = 1 << 18
 
@@ -45,12 +52,18 @@ LONG_LINES = ((160, 4), (400, 8), (900, 16), (1900, 32))
 #: What tells sets apart: size, a hash and the sketch.
 CLASS = ("size", "hash", "odd_a", "odd_b")
 CLASS_TYPES = "size int, hash long, odd_a long, odd_b long"
+#: Where a line stands: id and hash of the text, number of the line. Earlier lines have lower places.
+PLACE = ("id", "mark", "line")
+PLACE_TYPES = "id long, mark long, line int"
+#: What a search for possible matches knows of a line, besides its word and second sketch.
+LINE = (*PLACE, "size", "odd_a", "odd_b")
+PAIR_TYPES = f"earlier struct<{PLACE_TYPES}>, later struct<{PLACE_TYPES}>, differ int, cut_word long"
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
-        for block in blocks(batch.column(0)):
+        for block in blocks(batch.column(0), BLOCK_BYTES):
             slot = words_of(block.data, block.bounds).hash >> np.uint64(64 - SLOT_BITS)
             counts += np.bincount(slot.astype(np.int64), minlength=len(counts))
     used = np.flatnonzero(counts)
@@ -97,24 +110,42 @@ def _long_differences(sketches: pa.ListArray, one: np.ndarray, two: np.ndarray)
     return out
 
 
-def _line_sets(block: Block, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Lines with a word: number of the text, line, first word, size, hash and sketch of the
-    set; and the words of all of them, each line's rarest first."""
+def _numbered_lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds of all lines, and for each the number of its text and its number in that text."""
+    bounds = block.line_bounds()
+    first = np.searchsorted(np.flatnonzero(block.data == 10), block.bounds) + np.arange(len(block.bounds))
+    count = np.diff(first)
+    return bounds, np.repeat(np.arange(len(block)), count), np.arange(first[-1]) - np.repeat(first[:-1], count)
+
+
+def _line_sets(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lines with a word: number of the line, its first word and the size of its set; and the words
+    of all sets, each line's rarest first. A word is its rank and further bits of its hash, 54 in all."""
+    words = words_of(data, bounds)
     low = np.uint64(64 - SLOT_BITS)
-    by_rarity = lambda x: (ranks[(x >> low).astype(np.int64)] << low) | (
-        x & np.uint64((1 << (64 - SLOT_BITS)) - 1))
-    line, token = shingles(words_of(block.data, block.line_bounds()), 1, recode=by_rarity)
+    by_rarity = ranks[(words.hash >> low).astype(np.int64)] << low | words.hash & ((np.uint64(1) << low) - np.uint64(1))
+    # The number of the line goes before the word, so that plain numbers are sorted.
+    shift = np.uint64(64 - LINE_BITS)
+    key = (words.part.astype(np.uint64) << shift) | (by_rarity >> np.uint64(LINE_BITS))
+    cuts = np.searchsorted(words.part, np.arange(0, len(bounds) + (1 << LINE_BITS), 1 << LINE_BITS))
+    line, token = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for number, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+        some = np.sort(key[start:end])
+        some = some[np.diff(some, prepend=~some[:1]) != 0]
+        line.append((some >> shift).astype(np.int64) + (number << LINE_BITS))
+        token.append(some << np.uint64(LINE_BITS))
+    line, token = np.concatenate(line), np.concatenate(token)
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    size = np.diff(first, append=len(line))
-    feeds = np.r_[0, np.cumsum(block.data == 10)]
-    text_first = np.arange(len(block)) + feeds[block.bounds[:-1]]
-    text = np.searchsorted(text_first, line[first], "right") - 1
-    mixed = mix(token)
+    return line[first], first, np.diff(first, append=len(line)), token
+
+
+def _marks(first: np.ndarray, size: np.ndarray, mixed: np.ndarray) -> list[np.ndarray]:
+    """Hash and sketch of each set."""
     sums = np.r_[np.uint64(0), np.cumsum(mixed, dtype=np.uint64)]
     bit = np.uint64(1) << (mixed & np.uint64(63))
     half = (mixed >> np.uint64(6)) & np.uint64(1)
     odd = [np.bitwise_xor.reduceat(bit * (half == k), first) if len(first) else bit for k in (0, 1)]
-    return text, line[first] - text_first[text], first, size, sums[first + size] - sums[first], *odd, token
+    return [x.view(np.int64) for x in (sums[first + size] - sums[first], *odd)]
 
 
 def _lists(token: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.ListArray:
@@ -124,52 +155,117 @@ def _lists(token: np.ndarray, first: np.ndarray, count: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(token[at].view(np.int64)))
 
 
+def _as_bytes(lists: pa.ListArray) -> pa.Array:
+    """Lists of longs as bytes, empty for null. Spark takes very long to hand over a column of lists
+    that are mostly null."""
+    ends, values = (8 * lists.offsets.to_numpy()).astype(np.int32), lists.values.to_numpy()
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _as_lists(column: pa.Array) -> pa.ListArray:
+    _, ends, values = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1] // 8
+    values = np.frombuffer(values, np.int64, ends[-1]) if ends[-1] else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(ends, values)
+
+
+def _with_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with lists of longs in place of bytes."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays(
+                [_as_lists(c) if pa.types.is_binary(c.type) else c for c in batch.columns], batch.schema.names)
+
+
 def _describe(ranks: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2)):
-                text, line, first, size, *marks, token = _line_sets(block, ranks)
-                row = pa.array(block.first + text)
+            for block in blocks(batch.column(2), BLOCK_BYTES):
+                bounds, text, number = _numbered_lines(block)
+                line, first, size, token = _line_sets(block.data, bounds, ranks)
+                row, mixed = pa.array(block.first + text[line]), mix(token)
                 prefix = size - -(-size * NUMERATOR // DENOMINATOR) + 1
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(row), batch.column(1).take(row),
-                    pa.array(line.astype(np.int32)), pa.array(size.astype(np.int32)),
-                    *(pa.array(x.view(np.int64)) for x in marks),
-                    _lists(token, first, prefix), _long_sketches(size, mix(token))],
-                    ["id", "mark", "line", *CLASS, "prefix", "sketch"])
+                    pa.array(number[line].astype(np.int32)), pa.array(size.astype(np.int32)),
+                    *map(pa.array, _marks(first, size, mixed)), _as_bytes(_long_sketches(size, mixed)),
+                    _as_bytes(_lists(token, first, prefix))],
+                    [*PLACE, *CLASS, "sketch", "prefix"])
     return describe
 
 
-def _places(ranks: np.ndarray, wanted: np.ndarray):
-    """Places of the lines whose sets may be among the wanted ones, by the same hash."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(2)):
-                text, line, _, size, *marks, _ = _line_sets(block, ranks)
-                keep = may_hold(wanted, marks[0])
-                row = pa.array(block.first + text[keep])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(row), batch.column(1).take(row),
-                    pa.array(line[keep].astype(np.int32)), pa.array(size[keep].astype(np.int32)),
-                    *(pa.array(x[keep].view(np.int64)) for x in marks)], ["id", "mark", "line", *CLASS])
-    return find
+def _tag(place: str) -> Column:
+    """A long whose leading bits tell lines apart; see ``_fetch``."""
+    return F.col(f"{place}.mark").bitwiseXOR(F.shiftleft(F.col(f"{place}.line").cast("long"), 64 - BITS))
 
 
 def _fetch(ranks: np.ndarray, wanted: np.ndarray):
-    """Whole sets of the lines that may be among the wanted ones, by the same hash."""
+    """Whole sets of the lines that may be among the wanted ones, by their tags."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                _, _, first, size, *marks, token = _line_sets(block, ranks)
-                keep = may_hold(wanted, marks[0])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(size[keep].astype(np.int32)),
-                    *(pa.array(x[keep].view(np.int64)) for x in marks),
-                    _lists(token, first[keep], size[keep])],
-                    [*CLASS, "words"])
+            marks = batch.column(1).to_numpy()
+            for block in blocks(batch.column(2), BLOCK_BYTES):
+                bounds, text, number = _numbered_lines(block)
+                keep = may_hold(wanted, (marks[block.first + text] ^ (number << (64 - BITS))).view(np.uint64))
+                length = np.diff(bounds)
+                line, first, size, token = _line_sets(
+                    block.data[np.repeat(keep, length)], np.r_[0, np.cumsum(length[keep])], ranks)
+                line = np.flatnonzero(keep)[line]
+                row = pa.array(block.first + text[line])
+                place = pa.StructArray.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
+                                                    pa.array(number[line].astype(np.int32))], PLACE)
+                yield pa.RecordBatch.from_arrays([place, _lists(token, first, size)], ["place", "words"])
     return fetch
 
 
+def _deal(shares: int):
+    """Deal the lines by each word of their prefixes. Many lines go together, packed by share."""
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        prefix, sketch = (pa.concat_arrays(table[c].chunks) for c in ("prefix", "sketch"))
+        word, row = prefix.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(prefix).to_numpy()
+        share = ((mix(word) >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(share, kind="stable")
+        share, word, row = share[order], word[order].view(np.int64), row[order]
+        columns = {c: table[c].to_numpy() for c in LINE}
+        first = np.flatnonzero(np.diff(share, prepend=-1))
+        parts = []
+        for start, end in zip(first, [*first[1:], len(share)]):
+            rows = row[start:end]
+            bits = sketch.take(pa.array(rows))
+            parts.append([packed(word[start:end]), *(packed(columns[c][rows]) for c in LINE),
+                          packed(pc.list_value_length(bits).to_numpy()),
+                          packed(bits.flatten().to_numpy())])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(share[first]), *(pa.array(c, pa.binary()) for c in zip(*parts))],
+            ["share", "word", *LINE, "width", "bits"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = [], 0
+        for batch in _with_lists(batches):
+            held.append(batch)
+            words += len(batch.column("prefix").flatten())
+            if words >= SHARE:
+                yield dealt(held)
+                held, words = [], 0
+        if held:
+            yield dealt(held)
+    return deal
+
+
+def _search_share(sent: pa.Table) -> pa.Table:
+    """Possible matches among the lines of one share, all of which seek."""
+    types = {"line": np.int32, "size": np.int32, "width": np.int32}
+    columns = {c: np.concatenate([unpacked(part, types.get(c, np.int64)) for part in sent[c].to_pylist()])
+               for c in ("word", *LINE, "width", "bits")}
+    sketch = pa.ListArray.from_arrays(np.r_[0, np.cumsum(columns.pop("width"))].astype(np.int32),
+                                      pa.array(columns.pop("bits")))
+    order = np.lexsort([columns[c] for c in (*reversed(PLACE), "word")])
+    table = pa.table({c: values[order] for c, values in columns.items()})
+    return _nearest(table.append_column("sketch", sketch.take(pa.array(order))).append_column(
+        "seeks", pa.array(np.ones(len(order), bool))), FIRST_SOUGHT)
+
+
 def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The same rows, which are in order of ``word``, in large tables that never part a word."""
     held, rows, enough = [], 0, ROWS_AT_ONCE
@@ -188,73 +284,80 @@ def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held).combine_chunks()
 
 
-def _possible_matches(sought: int):
+def _nearest(table: pa.Table, sought: int) -> pa.Table:
     """For each row that seeks, the nearest ``sought`` earlier rows of its word that the sketches
-    allow; ``cut_word`` is the word if its search ended with earlier rows left."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    allow; ``cut_word`` is the word if its search ended with earlier rows left. A row that differs in
+    half as many bits as it may is almost surely right and counts as ``FIRST_SOUGHT`` rows."""
+    word, size, odd_a, odd_b = (table[c].to_numpy() for c in ("word", "size", "odd_a", "odd_b"))
+    sketches = pa.concat_arrays(table["sketch"].chunks)
+    first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+    place = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
+    left = np.full(len(word), sought)
+    row = np.flatnonzero((place > 0) & table["seeks"].to_numpy())
+    back, found = 1, [(row[:0], row[:0], row[:0], row[:0] > 0)]
+    # Similar sets differ in at most a quarter of the words of either. Half of the first sketch shows
+    # that most rows differ in more.
+    half, loose = odd_a.view(np.uint64), np.minimum(size // 4, 64).astype(np.uint8)
+    while len(row):
+        near = row[np.bitwise_count(half[row] ^ half[row - back]) <= loose[row]]
+        near = near[(place[near] >= back) & (left[near] > 0)]
+        other = near - back
+        both = size[near] + size[other]
+        most = both - 2 * -(-both * NUMERATOR // (NUMERATOR + DENOMINATOR))
+        differ = np.maximum(abs(size[near] - size[other]), sum(
+            np.bitwise_count(x[near] ^ x[other]).astype(np.int32) for x in (half, odd_b.view(np.uint64))))
+        near, differ, most = (x[differ <= most] for x in (near, differ, most))
+        differ = np.maximum(differ, _long_differences(sketches, near, near - back))
+        hit, differ, most = (x[differ <= most] for x in (near, differ, most))
+        left[hit] -= np.where(2 * differ <= most, FIRST_SOUGHT, 1)
+        found.append((hit, hit - back, differ, (left[hit] <= 0) & (place[hit] > back)))
+        back += 1
+        # Rows that are done are passed over above, and dropped now and then.
+        if back % 8 == 0 or len(row) < 1000:
+            row = row[(place[row] >= back) & (left[row] > 0)]
+    later, earlier, differ, more = (np.concatenate(x) for x in zip(*found, strict=True))
+    places = pa.StructArray.from_arrays([pa.concat_arrays(table[c].chunks) for c in PLACE], PLACE)
+    return pa.table({"earlier": places.take(pa.array(earlier)), "later": places.take(pa.array(later)),
+                     "differ": pa.array(differ.astype(np.int32)), "cut_word": pa.array(word[later], mask=~more)})
+
+
+def _search_on(sought: int):
+    """Possible matches among rows in order of word and place."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_words(batches):
-            word, size, odd_a, odd_b = (table[c].to_numpy() for c in ("word", "size", "odd_a", "odd_b"))
-            sketches = pa.concat_arrays(table["sketch"].chunks)
-            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            place = np.arange(len(word)) - np.repeat(first, np.diff(first, append=len(word)))
-            left = np.full(len(word), sought)
-            row = np.flatnonzero((place > 0) & table["seeks"].to_numpy())
-            back, found = 1, []
-            while len(row):
-                other = row - back
-                both = size[row] + size[other]
-                shared = -(-both * NUMERATOR // (NUMERATOR + DENOMINATOR))
-                differ = np.maximum(abs(size[row] - size[other]), sum(
-                    np.bitwise_count((x[row] ^ x[other]).view(np.uint64)).astype(np.int32)
-                    for x in (odd_a, odd_b)))
-                near = differ <= both - 2 * shared
-                near[near] = _long_differences(sketches, row[near], other[near]) <= (both - 2 * shared)[near]
-                hit = row[near]
-                left[hit] -= 1
-                found.append((hit, hit - back, (left[hit] == 0) & (place[hit] > back)))
-                back += 1
-                row = row[(place[row] >= back) & (left[row] > 0)]
-            if found:
-                later, earlier, more = (np.concatenate(x) for x in zip(*found, strict=True))
-                sets = pa.StructArray.from_arrays([table[c].combine_chunks() for c in CLASS], CLASS)
-                yield pa.RecordBatch.from_arrays(
-                    [sets.take(pa.array(earlier)), sets.take(pa.array(later)), pa.array(word[later], mask=~more)],
-                    ["earlier", "later", "cut_word"])
-    return find
+            yield from _nearest(table, sought).to_batches()
+    return search
 
 
 def _matching(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """The later line, as ``set``, of each pair whose whole sets are similar enough."""
+    """The later line, as ``place``, of each pair whose whole sets are similar enough."""
     shared = F.size(F.array_intersect("w1", "w2"))
     union = F.size("w1") + F.size("w2") - shared
-    return (pairs.join(whole.select(F.col("set").alias("earlier"), F.col("words").alias("w1")), "earlier")
-            .join(whole.select(F.col("set").alias("later"), F.col("words").alias("w2")), "later")
-            .where(DENOMINATOR * shared >= NUMERATOR * union).select(F.col("later").alias("set")))
+    return (pairs.join(whole.select(F.col("place").alias("earlier"), F.col("words").alias("w1")), "earlier")
+            .join(whole.select(F.col("place").alias("later"), F.col("words").alias("w2")), "later")
+            .where(DENOMINATOR * shared >= NUMERATOR * union).select(F.col("later").alias("place")))
 
 
 @only_result_stays
-def _compare(in_order: DataFrame, sought: int, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Lines that match an earlier one, as ``set``, with a null ``word``; and lines without a match, with
+def _compare(possible: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """Lines that match an earlier one, as ``place``, with a null ``word``; and lines without a match, with
     each ``word`` whose search ended early."""
-    pairs = cut_lineage(
-        in_order.select("word", *CLASS, "sketch", "seeks").mapInArrow(
-            _possible_matches(sought), f"earlier struct<{CLASS_TYPES}>, later struct<{CLASS_TYPES}>, cut_word long")
-        .groupBy("earlier", "later").agg(F.collect_set("cut_word").alias("cut_words")))
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("set"))
+    pairs = cut_lineage(possible)
+    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
     whole = cut_lineage(texts.mapInArrow(
-        _fetch(ranks, bitmap_of(ends.select("set.hash"), "hash")), f"{CLASS_TYPES}, words array<long>")
-        .dropDuplicates(list(CLASS)).select(F.struct(*CLASS).alias("set"), "words"))
+        _fetch(ranks, bitmap_of(ends.select(_tag("place").alias("tag")), "tag")),
+        f"place struct<{PLACE_TYPES}>, words array<long>").dropDuplicates(["place"]))
     # One match is enough. Most lines find it in the line with the nearest sketch, so only the others
     # are compared with all their possible matches.
-    differ = sum(F.bit_count(F.col(f"earlier.{x}").bitwiseXOR(F.col(f"later.{x}"))) for x in ("odd_a", "odd_b"))
-    nearest = (pairs.groupBy("later").agg(F.min(F.struct(differ.alias("differ"), "earlier")).alias("first"))
+    nearest = (pairs.groupBy("later").agg(F.min(F.struct("differ", "earlier")).alias("first"))
                .select("first.earlier", "later"))
     found = cut_lineage(_matching(nearest, whole))
-    others = pairs.select("earlier", "later").join(found, pairs["later"] == found["set"], "left_anti")
-    found = cut_lineage(found.unionByName(_matching(others, whole).distinct()))
-    unfinished = pairs.select(F.col("later").alias("set"), F.explode("cut_words").alias("word")).distinct()
+    others = cut_lineage(pairs.join(found, pairs["later"] == found["place"], "left_anti"))
+    found = found.unionByName(_matching(others.select("earlier", "later").distinct(), whole).distinct())
+    unfinished = others.where("cut_word IS NOT NULL").select(F.col("later").alias("place"), F.col("cut_word").alias("word"))
+    found = cut_lineage(found)
     return found.withColumn("word", F.lit(None).cast("long")).unionByName(
-        unfinished.join(found, "set", "left_anti"))
+        unfinished.distinct().join(found, "place", "left_anti"))
 
 
 def _postings_of(wanted: np.ndarray):
@@ -271,26 +374,32 @@ def _postings_of(wanted: np.ndarray):
 
 
 def later_matches(classes: DataFrame, texts: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Sets that match the set of an earlier line, as a struct ``set``. ``classes`` holds every
-    set once, with its ``first`` place, ``prefix`` and second ``sketch``."""
-    lines = classes.select(*CLASS, "first.place.*", "first.sketch", "first.prefix")
-    postings = lines.withColumn("word", F.explode("prefix")).drop("prefix")
-    seeking, matched, sought = postings.withColumn("seeks", F.lit(True)), None, FIRST_SOUGHT
+    """Places of the sets that match the set of an earlier line, as a struct ``place``. ``classes`` holds
+    every set once, with its ``first`` place, second ``sketch`` and ``prefix``."""
+    lines = classes.select("first.place.*", "size", "odd_a", "odd_b", "first.sketch", "first.prefix")
+    words = lines.agg(F.coalesce(F.sum(F.octet_length("prefix") / 8), F.lit(0))).head()[0]
+    shares = max(lines.sparkSession.sparkContext.defaultParallelism, int(words) // SHARE + 1)
+    possible = lines.mapInArrow(_deal(shares), "share long, " + ", ".join(
+        f"{c} binary" for c in ("word", *LINE, "width", "bits"))).groupBy("share").applyInArrow(_search_share, PAIR_TYPES)
+    matched, sought = None, FIRST_SOUGHT
     while True:
-        in_order = seeking.repartition("word").sortWithinPartitions("word", "id", "mark", "line")
-        compared = _compare(in_order, sought, texts, ranks)
-        found = compared.where("word IS NULL").select("set")
+        compared = _compare(possible, texts, ranks)
+        found = compared.where("word IS NULL").select("place")
         matched = found if matched is None else matched.unionByName(found)
         # Lines whose search ended early and without a match look further back, for those words only.
         again = compared.where("word IS NOT NULL")
         if again.isEmpty():
             return matched
         sought *= MORE
-        again = again.select("word", "set.*", F.lit(True).alias("seeks"))
+        again = again.select("word", "place.*", F.lit(True).alias("seeks"))
         # Few words are left, so the others go before the lines are dealt by word.
-        postings = lines.mapInArrow(_postings_of(bitmap_of(again, "word")), postings.schema)
+        find = _postings_of(bitmap_of(again, "word"))
+        postings = lines.mapInArrow(lambda batches, find=find: find(_with_lists(batches)), (
+            f"{PLACE_TYPES}, size int, odd_a long, odd_b long, sketch array<long>, word long"))
         seeking = (postings.join(again.select("word").distinct(), "word", "left_semi")
-                   .join(again, ["word", *CLASS], "left").withColumn("seeks", F.col("seeks").isNotNull()))
+                   .join(again, ["word", *PLACE], "left").withColumn("seeks", F.col("seeks").isNotNull()))
+        possible = seeking.repartition("word").sortWithinPartitions("word", *PLACE).mapInArrow(
+            _search_on(sought), PAIR_TYPES)
 
 
 @only_result_stays
@@ -299,17 +408,16 @@ def repeated_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     narrow = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)).alias("id"),
                          F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     ranks = rarity_ranks(narrow, "text")
-    described = narrow.mapInArrow(
-        _describe(ranks), f"id long, mark long, line int, {CLASS_TYPES}, prefix array<long>, sketch array<long>")
-    place = F.struct("id", "mark", "line")
+    described = cut_lineage(narrow.mapInArrow(
+        _describe(ranks), f"{PLACE_TYPES}, {CLASS_TYPES}, sketch binary, prefix binary"))
+    place = F.struct(*PLACE)
     classes = cut_lineage(described.groupBy(*CLASS).agg(
-        F.min(F.struct(place.alias("place"), "prefix", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")))
-    matched = later_matches(classes, narrow.select("text"), ranks).select(
-        "set.*").withColumn("match", F.lit(True))
-    gone = cut_lineage(classes.join(matched, list(CLASS), "left").where((F.col("n") > 1) | F.col("match"))
-            .select(*CLASS, F.when(F.col("match").isNull(), F.col("first.place")).alias("stays")))
-    lines = narrow.mapInArrow(_places(ranks, bitmap_of(gone, "hash")), f"id long, mark long, line int, {CLASS_TYPES}"
-                              ).join(gone, list(CLASS)).where(
+        F.min(F.struct(place.alias("place"), "sketch", "prefix")).alias("first"), F.count(F.lit(1)).alias("n")))
+    matched = later_matches(classes, narrow, ranks).withColumn("match", F.lit(True))
+    gone = (classes.select(*CLASS, "first.place", "n").join(matched, "place", "left")
+            .where((F.col("n") > 1) | F.col("match"))
+            .select(*CLASS, F.when(F.col("match").isNull(), F.col("place")).alias("stays")))
+    lines = described.select(*PLACE, *CLASS).join(gone, list(CLASS)).where(
         F.col("stays").isNull() | (F.col("stays") != place))
     return lines.groupBy("id", "mark").agg(F.collect_set("line").alias("lines"))
 

@@ -114,7 +114,8 @@ def words_of(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True,
     up, down = _powers_up_to(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:len(data)], out=sums[1:])
-    return Words(np.searchsorted(bounds, start, "right") - 1, start, end,
+    part = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
+    return Words(part, start, end,
                  mix((sums[end] - sums[start]) * down[start]))
 
 
