strip_charset: name the characters to delete, not those to keep

Symptom: strip_charset took 346 JVM CPU seconds per input GB for a query that only reads, replaces and writes two text columns.
Evidence: One stage without shuffle or Python spent nearly all its time in the regular expression. Its class listed the 27 further Windows-1252 characters after the ranges, and Java went through the whole list for every plain letter.
Fix: The pattern now begins with the two ranges outside ASCII and Latin-1, so plain letters fail at once and only other characters are looked up in the list. It deletes the same characters; a test covers every one of Unicode.
Effect: at 1 GB of input CPU 1174 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 103 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6460 -> 467 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 191 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1134 -> 219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 95 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,7 +23,8 @@ WHITESPACE_CLASS = (
 # trade mark, s caron, single right angle quote, oe ligature, z caron, Y diaeresis.
 CP1252_EXTRA = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
 
-_NOT_CP1252 = "[^\\x00-\\x7F\\x{A0}-\\x{FF}" + CP1252_EXTRA + "]"
+# Two ranges decide on ASCII and Latin-1 characters; only others are looked up among the 27 above.
+_NOT_CP1252 = "[\\x{80}-\\x{9F}\\x{100}-\\x{10FFFF}&&[^" + CP1252_EXTRA + "]]"
 
 
 def collapse_ws(c: Column) -> Column:

@@ -115,3 +115,14 @@ def test_title_case_and_charset(spark):
     for t, tc, cs in got:
         assert tc == pyref.title(t)
         assert cs == t.encode("cp1252", "ignore").decode("cp1252")
+
+
+def test_strip_charset_keeps_what_windows_1252_encodes(spark):
+    """Every character of Unicode, one text for each block of 4096, and texts with nothing to delete."""
+    from gradsift.operators.cleaning import strip_charset
+    blocks = ["".join(chr(c) for c in range(start, start + 0x1000) if not 0xD800 <= c < 0xE000)
+              for start in range(0, 0x110000, 0x1000)]
+    texts = [*blocks, None, "", " plain\ttext\n", "caf\u00e9 \u20ac5", "\U0001f600"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = dict(rows_of(strip_charset(df, ["text"])))
+    assert got == {i: t and t.encode("cp1252", "ignore").decode("cp1252") for i, t in enumerate(texts)}
