@@ -53,6 +53,21 @@ def test_names_are_renewed_in_the_stored_table(spark):
     assert again.where("changed").count() == 0
 
 
+def test_common_names_are_renewed_without_a_shuffle(spark):
+    """Common and rare combinations of names give the same, also for rows without text and repeated ids."""
+    names = [("physics, UBC", "Physic", None), ("Physics", "Physics", "Sumit College"), (None, None, None), ("", "", "Unknown"),
+             (None, "", None), (" ", None, "Summit College"), ("Physics", "Physics", None)]
+    rows = [dict(p_id=i % 17, comments=f"comment {i}", program=p, llm_generated_program=a, llm_generated_university=b)
+            for i, (p, a, b) in enumerate(names[k] for k in range(len(names)) for _ in range(1 + k % 3))]
+    applicants = _applicants(spark, rows)
+    dictionaries = [spark.createDataFrame([(n,)], "name string") for n in ("Physics", "Summit College")]
+    results = [correction_jobs.renewed_names(applicants, *dictionaries, common=n) for n in (0, 3, 100)]
+    rare, mixed, common = [sorted(map(repr, r.collect())) for r in results]
+    assert len(rare) == len(rows) and rare == mixed == common
+    assert "LeftAnti, BuildRight" in results[1]._jdf.queryExecution().executedPlan().toString()
+    assert correction_jobs.renewed_names(applicants.limit(0), *dictionaries).count() == 0
+
+
 def _page(university="Summit College", program="Physics", decision="Accepted", gpa="Not provided", notes=""):
     return (f"<p>Institution</p> {university} <p>Program</p> {program} <p>Degree Type</p> PhD <p>Degree's Country of "
             f"Origin</p> not provided <p>Decision</p> {decision} <p>Notification</p> on 01/02/2026 <p>Undergrad GPA</p> "
