load_reconciliation: compare comments by digest instead of shuffling them

Symptom: load_reconciliation wrote and read 213 MB of shuffle over 0.06 GB of input.
Evidence: 129 MB of it were the stored rows on their way to the join with the scraped urls, and most of their bytes were comments, which are only needed to tell whether two are equal. The values then dealt one by one took another 70 MB.
Fix: Comments are cleaned and replaced by their MD5 digest where they are read. Texts that are clean already skip the cleaning, so that doing it for all stored rows costs no more than before. The join is no longer a semi join, because Spark would move that one before the digests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 647 -> 600 s, shuffle 2.18 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 2631 -> 2702 s, shuffle 13.19 -> 9.05 GB, spill 3.39 -> 2.59 GB, read 2.95 -> 2.95 GB, longest task 97 -> 63 s, peak JVM execution memory of a task 1242 -> 872 MB; with hot keys, at 1 GB of input CPU 593 -> 643 s, shuffle 2.16 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -40,28 +40,46 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 #: Compared fields of a load, in the order of the report.
 CHECKED_FIELDS = ("program", "comments", "date_added", "status", "term", "us_or_international", "gpa", "gre",
                   "gre_v", "gre_aw", "degree")
+#: Fields that hold long texts.
+LONG_FIELDS = ("comments",)
+#: Found in every text that needs cleaning: all but printable ASCII with single spaces inside.
+UNTIDY = "[^ -~]|  |^ | $"
+
+
+def _given(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns ``names`` as clean text, '' where nothing was given."""
+    text = lambda c: (F.col(c) + 0.0 if dict(df.dtypes)[c] == "double" else F.col(c)).cast("string")
+    clean = lambda c: F.when(~c.rlike(UNTIDY), c).otherwise(clean_text(c))
+    # Two steps, so that a text is cleaned once and not again for the comparison with the sentinel.
+    return df.withColumns({c: clean(text(c)) for c in names}).withColumns({
+        c: F.when(F.lower(c) != P.MISSING_SENTINEL.lower(), F.col(c)).otherwise(F.lit("")) for c in names})
 
 
 def compare_load(source: DataFrame, stored: DataFrame, fields: Sequence[str] = CHECKED_FIELDS) -> DataFrame:
     """(url, n_records, outcome, differing) for every url of ``source``.
 
     A field differs when the two sides have no value of it in common. Values are compared as sets: a
-    url that many rows have on both sides costs its different values, not its pairs of rows.
+    url that many rows have on both sides costs its different values, not its pairs of rows. Long texts
+    are compared by their digests, so that the texts themselves are never shuffled.
     """
+    texts = [c for c in fields if c in LONG_FIELDS]
+
+    def digested(df: DataFrame) -> DataFrame:
+        return _given(df.select("url", *fields), texts).withColumns({c: F.unhex(F.md5(c)) for c in texts})
+
     def values(df: DataFrame, side: int) -> DataFrame:
-        text = lambda c: clean_text((c + 0.0 if dict(df.dtypes)[name] == "double" else c).cast("string"))
-        entries = []
-        for place, name in enumerate(fields):
-            value = text(F.col(name))
-            given = F.when(F.lower(value) != P.MISSING_SENTINEL.lower(), value).otherwise(F.lit(""))
-            entries.append(F.struct(F.lit(place).alias("field"), given.alias("value"), F.lit(0).alias("n")))
+        df = _given(df, [c for c in fields if c not in texts]).withColumns({c: F.hex(c) for c in texts})
+        entries = [F.struct(F.lit(place).alias("field"), F.col(name).alias("value"), F.lit(0).alias("n"))
+                   for place, name in enumerate(fields)]
         # One more field, alike everywhere, tells that the url is there and counts its rows.
         entries.append(F.struct(F.lit(len(fields)).alias("field"), F.lit("").alias("value"),
                                 F.lit(2 - side).alias("n")))
         return df.select("url", F.explode(F.array(*entries)).alias("e"), F.lit(side).alias("side")).select(
             "url", "e.*", "side")
 
-    known = stored.join(source.select("url").distinct(), "url", "left_semi")
+    source, stored = digested(source), digested(stored)
+    # Not a semi join: Spark would do it before the digests and shuffle the texts for it.
+    known = stored.join(source.select("url").distinct(), "url")
     both = (values(source, 1).unionByName(values(known, 2)).groupBy("url", "field", "value")
             .agg(F.bit_or("side").alias("sides"), F.sum("n").alias("n")))
     shared = F.bit_or(F.when(F.col("sides") == 3, F.expr("shiftleft(1, field)")).otherwise(F.lit(0)))

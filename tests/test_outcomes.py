@@ -39,6 +39,22 @@ def test_load_reconciliation(spark):
         ("", 1, "missing", ())}
 
 
+def test_load_reconciliation_shuffles_no_comments(spark):
+    types = "url string, comments string, program string"
+    source = spark.createDataFrame([
+        ("a", "caf\u00e9\u00a0 au\tlait ", "x"), ("b", " two  words", " x"), ("c", "one", "x "), ("d", "\u2003", "x\n"), ("e", "~", "X"),
+        (None, "m", "x"), (None, "n", "x"), ("f", "1", "x"), ("f", "2", "x"), ("f", "2", "x")], types)
+    stored = spark.createDataFrame([
+        ("a", "caf\u00e9 au lait", "x"), ("b", "two words", "x"), ("c", "One", "x"), ("d", "not provided", "x"), ("e", "~", "x"),
+        (None, "m", "x"), ("f", "3", "x"), ("f", "2", "y"), ("f", "2", "y")], types)
+    got = audit_jobs.compare_load(source, stored, ("comments", "program"))
+    assert {(r.url, r.n_records, r.outcome, tuple(r.differing)) for r in got.collect()} == {
+        ("a", 1, "same", ()), ("b", 1, "same", ()), ("c", 1, "differs", ("comments",)), ("d", 1, "same", ()),
+        ("e", 1, "differs", ("program",)), (None, 2, "missing", ()), ("f", 3, "same", ())}
+    assert "md5(" in got._jdf.queryExecution().optimizedPlan().toString().split("Join ", 1)[1]
+    assert audit_jobs.compare_load(source.limit(0), stored, ("comments", "program")).count() == 0
+
+
 def test_load_reconciliation_of_the_tables_finds_every_url(spark):
     got = audit_jobs.load_reconciliation(spark, SMALL)
     want = duck(SMALL).execute("""
